@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from ..schemas import VALID_REGIONS
 
+# Leading or trailing runs of ASCII white space.
+WHITE_SPACE_EDGES = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+
 
 def standardize_region(c: Column | str) -> Column:
     """Silver region: trim U+0020 spaces, lower-case, capitalise each space-separated word.
@@ -23,9 +26,9 @@ def standardize_region(c: Column | str) -> Column:
 
 
 def strip_white_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space, tabs and line breaks included."""
+    """Remove leading and trailing ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, WHITE_SPACE_EDGES, "")
 
 
 def is_valid_region(c: Column | str) -> Column:

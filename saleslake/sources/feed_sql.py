@@ -5,16 +5,22 @@ plain SQL over a view named ``order_rows``; queries' reference SQL builds on
 them, and the tests compare each Spark query with its reference.
 """
 
-# Current rows: each file's latest delivery, each landed line once.
-CURRENT_ROWS_CTE = """
+
+def current_cte(table: str) -> str:
+    """CTEs ``latest`` and ``cur``: each file's latest delivery of ``table``, each landed line once."""
+    return f"""
 latest AS (
-  SELECT source_file, max(delivered_at) AS delivered_at FROM order_rows GROUP BY source_file
+  SELECT source_file, max(delivered_at) AS delivered_at FROM {table} GROUP BY source_file
 ),
 cur AS (
   SELECT DISTINCT ON (r.source_file, r.line_no, r.delivered_at) r.*
-  FROM order_rows r JOIN latest l ON r.source_file = l.source_file AND r.delivered_at = l.delivered_at
+  FROM {table} r JOIN latest l ON r.source_file = l.source_file AND r.delivered_at = l.delivered_at
 )"""
 
+
+# Current rows of the main feed.
+CURRENT_ROWS_CTE = current_cte("order_rows")
+
 # Typed current rows, with the raw cells kept as raw_<column>.
 TYPED_ROWS_CTE = CURRENT_ROWS_CTE + """,
 typed AS (
