@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Folder under which the sales feeds land.
+RAW_PREFIX = "raw/sales"
+
 
 def folder_year(path: Column | str) -> Column:
     """The ``YYYY`` of the ``year=YYYY`` folder of a landed path."""
@@ -22,7 +25,7 @@ def folder_month(path: Column | str) -> Column:
     return F.nullif(F.regexp_extract(p, r"(?:^|/)month=([0-9]{2})(?:/|$)", 1), F.lit(""))
 
 
-def period_path(year: str, month: str, file_name: str | None = None, prefix: str = "raw/sales") -> str:
+def period_path(year: str, month: str, file_name: str | None = None, prefix: str = RAW_PREFIX) -> str:
     """The landing folder (or file) of a period, as written in ``source_file``."""
     folder = f"{prefix}/year={year}/month={month}"
     return folder if file_name is None else f"{folder}/{file_name}"
