@@ -8,7 +8,7 @@ warehouse directory.  Nothing defaults to a machine-local temporary folder.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_CONF = "spark.saleslake.lakeRoot"
 BROADCAST_ROWS_CONF = "spark.saleslake.broadcastMaxRows"
@@ -61,3 +61,9 @@ def lake_root(spark: SparkSession) -> str:
 def broadcast_max_rows(spark: SparkSession) -> int:
     """Largest row count a small join side may have to be broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a (small) DataFrame once into the shared checkpoint folder, cutting its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

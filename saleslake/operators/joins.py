@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import broadcast_max_rows, ensure_checkpoint_dir
+from ..config import broadcast_max_rows, materialize
 
 
 def sized_small_side(small: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -23,8 +23,7 @@ def sized_small_side(small: DataFrame, max_rows: int | None = None) -> DataFrame
     """
     spark = small.sparkSession
     limit = broadcast_max_rows(spark) if max_rows is None else max_rows
-    ensure_checkpoint_dir(spark)
-    small = small.checkpoint(eager=True)
+    small = materialize(small)
     if small.limit(limit + 1).count() <= limit:
         return F.broadcast(small)
     return small
