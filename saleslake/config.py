@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 LAKE_ROOT_CONF = "spark.saleslake.lakeRoot"
 BROADCAST_ROWS_CONF = "spark.saleslake.broadcastMaxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+LAYER_BUCKETS_CONF = "spark.saleslake.layerBuckets"
+DEFAULT_LAYER_BUCKETS = 4
 
 # Settings a job on this library expects; AQE re-plans joins and shuffle
 # partition counts at runtime and splits skewed join partitions.
@@ -58,6 +60,11 @@ def lake_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/saleslake"
 
 
+def layer_buckets(spark: SparkSession) -> int:
+    """Hash buckets inside each year/month partition of bronze and silver."""
+    return int(spark.conf.get(LAYER_BUCKETS_CONF, str(DEFAULT_LAYER_BUCKETS)))
+
+
 def broadcast_max_rows(spark: SparkSession) -> int:
     """Largest row count a small join side may have to be broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))

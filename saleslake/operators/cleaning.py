@@ -124,3 +124,15 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
     """Bronze with revenue, standardised region and one row per OrderID."""
     enriched = standardize_text(add_revenue(bronze))
     return dedup_keep_first(enriched, ["OrderID"], list(SILVER_ORDER)).select(*SILVER_SCHEMA.fieldNames())
+
+
+def quarantine_reasons_by_file(typed: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
+    """Invalid current rows per file and failing column, to send each sender targeted fixes.
+
+    A row failing several columns counts once under each; ``rows`` per file
+    and reason, with the file's current row count alongside.
+    """
+    per_file = typed.groupBy("source_file").agg(F.count(F.lit(1)).cast("bigint").alias("file_rows"))
+    reasons = invalid_rows(typed, required).select("source_file", F.explode(failure_reasons(required)).alias("reason"))
+    counted = reasons.groupBy("source_file", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    return counted.join(per_file, "source_file").select("source_file", "reason", "rows", "file_rows")

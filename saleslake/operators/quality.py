@@ -87,6 +87,16 @@ def _count_if(c: Column) -> Column:
     return F.count_if(F.coalesce(c, F.lit(False)))
 
 
+def landing_key(cells: DataFrame) -> Column:
+    """Landing-order key: the fixed-width ``landing_rank`` of current rows, else the full struct."""
+    return F.col("landing_rank") if "landing_rank" in cells.columns else landing_order()
+
+
+def _ord_type(cells: DataFrame) -> str:
+    """SQL type of :func:`landing_key` for these cells."""
+    return "decimal(38,0)" if "landing_rank" in cells.columns else "struct<d:timestamp,f:string,l:bigint>"
+
+
 # ---------------------------------------------------------------------------
 # Issue rows
 # ---------------------------------------------------------------------------
@@ -116,7 +126,7 @@ def _issue(parts: DataFrame, check: str, column: str | Column, severity: str, ki
 def _count_part(cells: DataFrame, flag: Column) -> DataFrame:
     return cells.agg(_count_if(flag).cast("bigint").alias("count")).select(
         "count",
-        F.lit(None).cast("struct<d:timestamp,f:string,l:bigint>").alias("ord"),
+        F.lit(None).cast(_ord_type(cells)).alias("ord"),
         F.lit(None).cast(IntegerType()).alias("id"),
         F.lit(None).cast(StringType()).alias("value"),
     )
@@ -124,7 +134,7 @@ def _count_part(cells: DataFrame, flag: Column) -> DataFrame:
 
 def _first_ids(cells: DataFrame, flag: Column, n: int = 3) -> DataFrame:
     """Typed order ids of the first ``n`` flagged rows in landing order (a bounded top-k)."""
-    ordered = cells.filter(F.coalesce(flag, F.lit(False))).select(landing_order().alias("ord"), F.col("OrderID").alias("id"))
+    ordered = cells.filter(F.coalesce(flag, F.lit(False))).select(landing_key(cells).alias("ord"), F.col("OrderID").alias("id"))
     return ordered.orderBy("ord").limit(n).select(
         F.lit(None).cast(LongType()).alias("count"), "ord", "id", F.lit(None).cast(StringType()).alias("value")
     )
@@ -133,7 +143,7 @@ def _first_ids(cells: DataFrame, flag: Column, n: int = 3) -> DataFrame:
 def _distinct_values(cells: DataFrame, flag: Column, column: str) -> DataFrame:
     """Distinct raw values of flagged rows with their first landing position; missing cells as one null."""
     value = F.when(~missing(column), F.col(f"raw_{column}"))
-    grouped = cells.filter(F.coalesce(flag, F.lit(False))).groupBy(value.alias("value")).agg(F.min(landing_order()).alias("ord"))
+    grouped = cells.filter(F.coalesce(flag, F.lit(False))).groupBy(value.alias("value")).agg(F.min(landing_key(cells)).alias("ord"))
     return grouped.select(F.lit(None).cast(LongType()).alias("count"), "ord", F.lit(None).cast(IntegerType()).alias("id"), "value")
 
 
@@ -191,9 +201,10 @@ def order_id_groups(cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per (``by``..., typed OrderID): rows, first landing position, and whether that first row passes.
 
     Null ids form one group.  The aggregate combines map-side, so a hot id
-    (a third of all rows, say) is reduced before it is shuffled.
+    (a third of all rows, say) is reduced before it is shuffled; over the
+    fixed-width landing key it runs as a hash aggregate.
     """
-    ord_ = landing_order()
+    ord_ = landing_key(cells)
     return cells.groupBy(*by, "OrderID").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(ord_).alias("first"),
@@ -206,7 +217,7 @@ def check_duplicates(cells: DataFrame) -> DataFrame:
     groups = order_id_groups(cells).filter(F.col("n") >= 2)
     count = groups.agg(F.sum("n").cast("bigint").alias("count")).select(
         "count",
-        F.lit(None).cast("struct<d:timestamp,f:string,l:bigint>").alias("ord"),
+        F.lit(None).cast(_ord_type(cells)).alias("ord"),
         F.lit(None).cast(IntegerType()).alias("id"),
         F.lit(None).cast(StringType()).alias("value"),
     )

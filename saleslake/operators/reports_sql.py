@@ -85,3 +85,9 @@ SELECT StoreID, regions, rows, main_region,
   CAST((CAST(main_n AS HUGEINT) * 20000 + rows) // (2 * rows) AS DOUBLE) / 10000 AS main_share
 FROM s WHERE len(regions) >= 2
 """
+
+STORE_DAILY_REVENUE_SQL = "WITH " + SILVER_CTE + """
+SELECT StoreID, Region, OrderDate, CAST(sum(rev_dec) AS DOUBLE) AS TotalRevenue, count(*) AS TotalOrders,
+  CAST(sum(Quantity) AS BIGINT) AS TotalUnitsSold
+FROM silver GROUP BY StoreID, Region, OrderDate
+"""

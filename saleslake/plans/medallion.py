@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,15 +29,20 @@ def write_bronze(spark: SparkSession, rows: DataFrame, lake: LakeLayout, run_ts:
     Invalid rows never reach bronze; bronze's earlier content and schema are replaced.
     """
     ts = run_ts or cleaning.run_timestamp()
-    typed = feed.typed_rows(rows)
-    layers.write_partitioned(cleaning.bronze_rows(typed, ts), lake.bronze, layers.PERIOD_COLUMNS)
-    layers.write_snapshot(cleaning.quarantine_rows(typed), lake.quarantine)
+    # Both writes read the typed current rows; keep them (spilling to disk)
+    # for the second write instead of scanning and de-duplicating the feed twice.
+    typed = feed.typed_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        layers.write_partitioned(layers.bronze_storage(cleaning.bronze_rows(typed, ts)), lake.bronze, layers.BRONZE_PARTITIONS)
+        layers.write_snapshot(cleaning.quarantine_rows(typed), lake.quarantine)
+    finally:
+        typed.unpersist()
 
 
 def write_silver(spark: SparkSession, lake: LakeLayout) -> None:
     """Build silver from stored bronze and write it with its two summaries."""
     silver = cleaning.silver_rows(layers.read_bronze(spark, lake))
-    layers.write_partitioned(silver, lake.silver, layers.PERIOD_COLUMNS)
+    layers.write_partitioned(layers.silver_storage(silver), lake.silver, layers.SILVER_PARTITIONS)
     stored = layers.read_silver(spark, lake)
     layers.write_snapshot(metrics.product_summary(stored), lake.product_summary)
     layers.write_snapshot(metrics.region_summary(stored), lake.region_summary)

@@ -138,3 +138,13 @@ def period_slice_job(spark: SparkSession, tables_dir: str, year: str = "2025", m
     """One year/month period of stored silver, read back with its partition columns."""
     lake = medallion.build_silver_lake(spark, tables_dir)
     return medallion.period_slice(spark, lake, year, month)
+
+
+def store_daily_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and units per store, region and order day."""
+    return reports.store_daily_revenue(_silver(spark, tables_dir))
+
+
+def quarantine_reasons_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid current rows per file and failing column."""
+    return cleaning.quarantine_reasons_by_file(feed.typed_rows(feed.read_table(spark, tables_dir, "order_rows")))

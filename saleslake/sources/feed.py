@@ -8,12 +8,12 @@ file's latest delivery, each ``(source_file, line_no, delivered_at)`` once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import cells
 from ..operators.joins import join_small
-from ..schemas import LANDING_COLUMNS, ORDER_COLUMNS, TYPED_ROWS_SCHEMA
+from ..schemas import ORDER_COLUMNS, TYPED_ROWS_SCHEMA
 
 ROW_KEY = ["source_file", "line_no", "delivered_at"]
 
@@ -28,16 +28,32 @@ def latest_deliveries(rows: DataFrame, file_col: str = "source_file") -> DataFra
     return rows.groupBy(file_col).agg(F.max("delivered_at").alias("delivered_at"))
 
 
+def landing_rank(file_rank: str = "_file_rank", line_no: str = "line_no") -> Column:
+    """Fixed-width landing-order key of a current row: its file's rank, then its line.
+
+    Current rows hold one delivery per file, so ranking files by (delivered_at,
+    source_file) and appending the line number gives landing order.  Being a
+    plain decimal rather than a struct with text, ``min`` and ``min_by`` over
+    it run as hash aggregates.
+    """
+    return F.col(file_rank).cast("decimal(18,0)") * F.lit("1" + "0" * 20).cast("decimal(21,0)") + F.col(line_no).cast("decimal(20,0)")
+
+
 def current_rows(rows: DataFrame, file_col: str = "source_file") -> DataFrame:
-    """Rows of each file's latest delivery, each landed line once.
+    """Rows of each file's latest delivery, each landed line once, with their ``landing_rank``.
 
-    The per-file maximum is a map-side combined aggregate; the semi-join with
-    it broadcasts when the number of files is proven small.  Copies are then
-    removed on the row key, which spreads evenly over the cluster.
+    The per-file maximum is a map-side combined aggregate; the join with it
+    broadcasts when the number of files is proven small.  Copies are then
+    removed on the row key: rows are hash-partitioned on it first, since
+    copies are rare and a map-side partial step would not shrink the data,
+    and the key spreads a hot file evenly over the cluster by line number.
     """
     latest = latest_deliveries(rows, file_col)
-    kept = join_small(rows, latest, [file_col, "delivered_at"], how="left_semi")
-    return kept.dropDuplicates([file_col, "line_no", "delivered_at"])
+    ranked = latest.withColumn("_file_rank", F.row_number().over(Window.orderBy("delivered_at", file_col)))
+    kept = join_small(rows, ranked, [file_col, "delivered_at"], how="inner")
+    key = [file_col, "line_no", "delivered_at"]
+    deduped = kept.repartition(*key).dropDuplicates(key)
+    return deduped.withColumn("landing_rank", landing_rank()).drop("_file_rank")
 
 
 def with_typed_cells(rows: DataFrame) -> DataFrame:
@@ -70,16 +86,3 @@ def typed_order_rows(rows: DataFrame) -> DataFrame:
 def typed_order_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed current rows of the main feed read from ``tables_dir``."""
     return typed_order_rows(read_table(spark, tables_dir, "order_rows"))
-
-
-__all__ = [
-    "LANDING_COLUMNS",
-    "ROW_KEY",
-    "current_rows",
-    "latest_deliveries",
-    "read_table",
-    "typed_order_rows",
-    "typed_order_rows_job",
-    "typed_rows",
-    "with_typed_cells",
-]

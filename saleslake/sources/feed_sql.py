@@ -67,6 +67,23 @@ SELECT source_file, line_no, delivered_at,
 FROM typed WHERE NOT {BRONZE_RULE}
 """
 
+QUARANTINE_REASONS_BY_FILE_SQL = "WITH " + TYPED_ROWS_CTE + f""",
+q AS (
+  SELECT source_file, unnest(list_filter([
+    CASE WHEN OrderID IS NULL THEN 'OrderID' END,
+    CASE WHEN OrderDate IS NULL THEN 'OrderDate' END,
+    CASE WHEN Region IS NULL THEN 'Region' END,
+    CASE WHEN Product IS NULL THEN 'Product' END,
+    CASE WHEN Quantity IS NULL OR Quantity <= 0 THEN 'Quantity' END,
+    CASE WHEN UnitPrice IS NULL OR UnitPrice <= 0 THEN 'UnitPrice' END
+  ], lambda x: x IS NOT NULL)) AS reason
+  FROM typed WHERE NOT {BRONZE_RULE}
+),
+f AS (SELECT source_file, count(*) AS file_rows FROM typed GROUP BY source_file)
+SELECT q.source_file, reason, count(*) AS rows, any_value(f.file_rows) AS file_rows
+FROM q JOIN f USING (source_file) GROUP BY q.source_file, reason
+"""
+
 # Silver's region standardisation: trim spaces, lower-case, capitalise after each space.
 STANDARD_REGION = (
     "array_to_string(list_transform(string_split(lower(trim(Region, ' ')), ' '), "

@@ -3,15 +3,22 @@
 Layout under a lake root::
 
     raw_parquet/year=YYYY/month=MM/   Parquet copies of partner-feed files
-    bronze/year=/month=/              validated rows
-    quarantine/                       rows that failed validation, with reasons
-    silver/year=/month=/              cleaned, one row per order
+    bronze/year=/month=/source_bucket=/   validated rows
+    quarantine/                           rows that failed validation, with reasons
+    silver/year=/month=/order_bucket=/    cleaned, one row per order
     silver_summaries/product|region   summaries written next to silver
     gold/region_kpi | top5_products | store_performance/Region=
     gold/quality/                     audit reports as JSON
 
 Partitioned tables are always read back with an explicit schema so that
 ``month=01`` stays the string ``'01'``.
+
+Inside each year/month partition, bronze is split into hash buckets of the
+source file and silver into hash buckets of the order id.  A reload of some
+files, or an upsert of some orders, then rewrites only their buckets instead
+of whole months, which at scale hold terabytes.  The bucket count is
+``spark.saleslake.layerBuckets`` (default 4); changing it between runs is
+safe because replacements find old rows by their stored partition values.
 """
 
 from __future__ import annotations
@@ -21,9 +28,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ..config import lake_root
+from ..config import layer_buckets, lake_root
 from ..schemas import (
     BRONZE_SCHEMA,
     PRODUCT_SUMMARY_SCHEMA,
@@ -35,6 +42,24 @@ from ..schemas import (
 )
 
 PERIOD_COLUMNS = ("year", "month")
+BRONZE_PARTITIONS = ("year", "month", "source_bucket")
+SILVER_PARTITIONS = ("year", "month", "order_bucket")
+BRONZE_STORAGE_SCHEMA = StructType(BRONZE_SCHEMA.fields + [StructField("source_bucket", StringType())])
+SILVER_STORAGE_SCHEMA = StructType(SILVER_SCHEMA.fields + [StructField("order_bucket", StringType())])
+
+
+def _bucket(spark: SparkSession, column: str):
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(layer_buckets(spark))).cast("string")
+
+
+def bronze_storage(df: DataFrame) -> DataFrame:
+    """Bronze rows with their storage bucket (hash of the source file)."""
+    return df.select(*BRONZE_SCHEMA.fieldNames()).withColumn("source_bucket", _bucket(df.sparkSession, "ingestion_source"))
+
+
+def silver_storage(df: DataFrame) -> DataFrame:
+    """Silver rows with their storage bucket (hash of the order id)."""
+    return df.select(*SILVER_SCHEMA.fieldNames()).withColumn("order_bucket", _bucket(df.sparkSession, "OrderID"))
 
 
 @dataclass(frozen=True)
@@ -162,11 +187,11 @@ def read_layer(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
 
 
 def read_bronze(spark: SparkSession, lake: LakeLayout) -> DataFrame:
-    return read_layer(spark, lake.bronze, BRONZE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames())
+    return read_layer(spark, lake.bronze, BRONZE_STORAGE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames())
 
 
 def read_silver(spark: SparkSession, lake: LakeLayout) -> DataFrame:
-    return read_layer(spark, lake.silver, SILVER_SCHEMA).select(*SILVER_SCHEMA.fieldNames())
+    return read_layer(spark, lake.silver, SILVER_STORAGE_SCHEMA).select(*SILVER_SCHEMA.fieldNames())
 
 
 def read_product_summary(spark: SparkSession, lake: LakeLayout) -> DataFrame:
