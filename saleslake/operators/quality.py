@@ -343,34 +343,87 @@ def quality_scorecard(cells: DataFrame) -> DataFrame:
     return m.select(F.explode(F.array(*metrics)).alias("m")).select("m.*")
 
 
-def audit_issues(cells: DataFrame, present: list[str]) -> DataFrame:
-    """Every issue of the nine checks; checks whose columns are missing are skipped."""
+def _count_from(totals: DataFrame, column: str, cells: DataFrame) -> DataFrame:
+    """A count part taken from a one-row table of totals."""
+    return totals.select(
+        F.col(column).cast("bigint").alias("count"),
+        F.lit(None).cast(_ord_type(cells)).alias("ord"),
+        F.lit(None).cast(IntegerType()).alias("id"),
+        F.lit(None).cast(StringType()).alias("value"),
+    )
+
+
+def audit_totals(cells: DataFrame, present: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Row-level check counts (one pass) and order-id totals (one grouping), each one materialised row."""
+    from ..config import materialize
+
+    row_counts = cells.agg(
+        *[_count_if(missing(c)).cast("bigint").alias(f"null_{c}") for c in ORDER_COLUMNS if c in present],
+        _count_if(bad_quantity()).cast("bigint").alias("INVALID_QUANTITY"),
+        _count_if(bad_price()).cast("bigint").alias("INVALID_UNIT_PRICE"),
+        _count_if(bad_region()).cast("bigint").alias("INVALID_REGION"),
+        _count_if(bad_date()).cast("bigint").alias("INVALID_DATE"),
+        _count_if(bad_product()).cast("bigint").alias("UNKNOWN_PRODUCT"),
+        _count_if(non_positive_revenue()).cast("bigint").alias("NON_POSITIVE_REVENUE"),
+    )
+    groups = order_id_groups(cells)
+    id_totals = groups.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("t"),
+        _count_if(F.col("first_ok")).cast("bigint").alias("v"),
+        F.coalesce(F.sum(F.when(F.col("n") >= 2, F.col("n"))), F.lit(0)).cast("bigint").alias("DUPLICATE_ORDER_ID"),
+    )
+    return materialize(row_counts), materialize(id_totals)
+
+
+def audit_issues(cells: DataFrame, present: list[str], totals: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Every issue of the nine checks; checks whose columns are missing are skipped.
+
+    Counts come from :func:`audit_totals`; only the samples and the lists of
+    values found read the rows again, each as a bounded top-k or a grouping.
+    """
     absent = missing_columns(present)
+    row_counts, id_totals = totals or audit_totals(cells, present)
     parts = []
     if absent:
         schema_issue = cells.sparkSession.createDataFrame(
             [("MISSING_COLUMNS", ",".join(absent), len(absent), "CRITICAL", None, None)], ISSUE_SCHEMA
         )
         parts.append(schema_issue)
+    null_cols = [c for c in ORDER_COLUMNS if c not in absent]
+    if null_cols:
+        stacked = row_counts.select(*[F.col(f"null_{c}").alias(c) for c in null_cols]).unpivot([], null_cols, "column", "count")
+        parts.append(stacked.filter(F.col("count") > 0).select(
+            F.lit("NULL_VALUES").alias("check"), "column", "count", F.lit("HIGH").alias("severity"),
+            F.lit(None).cast("array<int>").alias("sample_ids"), F.lit(None).cast("array<string>").alias("values_found"),
+        ))
 
     def have(*cols: str) -> bool:
         return all(c not in absent for c in cols)
 
-    parts.append(check_nulls(cells, tuple(c for c in ORDER_COLUMNS if c not in absent)))
     if have("Quantity"):
-        parts.append(check_quantity(cells))
+        parts.append(_issue(_count_from(row_counts, "INVALID_QUANTITY", cells).unionByName(_first_ids(cells, bad_quantity())),
+                            "INVALID_QUANTITY", "Quantity", "HIGH", "ids"))
     if have("UnitPrice"):
-        parts.append(check_price(cells))
+        parts.append(_issue(_count_from(row_counts, "INVALID_UNIT_PRICE", cells).unionByName(_first_ids(cells, bad_price())),
+                            "INVALID_UNIT_PRICE", "UnitPrice", "HIGH", "ids"))
     if have("Region"):
-        parts.append(check_region(cells))
+        parts.append(_issue(_count_from(row_counts, "INVALID_REGION", cells).unionByName(_distinct_values(cells, bad_region(), "Region")),
+                            "INVALID_REGION", "Region", "MEDIUM", "values"))
     if have("OrderID"):
-        parts.append(check_duplicates(cells))
+        groups = order_id_groups(cells).filter(F.col("n") >= 2)
+        samples = groups.select(
+            F.lit(None).cast(LongType()).alias("count"), F.col("first").alias("ord"), F.col("OrderID").alias("id"),
+            F.lit(None).cast(StringType()).alias("value"),
+        ).orderBy("ord").limit(3)
+        parts.append(_issue(_count_from(id_totals, "DUPLICATE_ORDER_ID", cells).unionByName(samples),
+                            "DUPLICATE_ORDER_ID", "OrderID", "HIGH", "ids"))
     if have("OrderDate"):
-        parts.append(check_dates(cells))
+        parts.append(_issue(_count_from(row_counts, "INVALID_DATE", cells), "INVALID_DATE", "OrderDate", "HIGH", None))
     if have("Product"):
-        parts.append(check_products(cells))
+        parts.append(_issue(_count_from(row_counts, "UNKNOWN_PRODUCT", cells).unionByName(_distinct_values(cells, bad_product(), "Product")),
+                            "UNKNOWN_PRODUCT", "Product", "MEDIUM", "values"))
     if have("Quantity", "UnitPrice"):
-        parts.append(check_revenue(cells))
+        parts.append(_issue(_count_from(row_counts, "NON_POSITIVE_REVENUE", cells), "NON_POSITIVE_REVENUE", "Revenue", "HIGH", None))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -379,9 +432,10 @@ def audit_issues(cells: DataFrame, present: list[str]) -> DataFrame:
 
 def quality_audit(cells: DataFrame, present: list[str], dataset: str, run_ts: dt.datetime) -> DataFrame:
     """One report row: counts, score text, passed and failed checks, and every issue in check, column order."""
-    issues = audit_issues(cells, present)
+    totals = audit_totals(cells, present)
+    issues = audit_issues(cells, present, totals)
     scored = missing_columns(present, ("OrderID", "OrderDate", "Region", "Quantity", "UnitPrice")) == []
-    score = quality_score(cells) if scored else cells.agg(F.count(F.lit(1)).alias("total_records")).select(
+    score = totals[1].select(*_score_columns(F.col("t"), F.col("v"))) if scored else cells.agg(F.count(F.lit(1)).alias("total_records")).select(
         F.col("total_records").cast("bigint"),
         F.lit(None).cast("bigint").alias("valid_records"),
         F.lit(None).cast("bigint").alias("invalid_records"),
