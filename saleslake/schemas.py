@@ -42,6 +42,48 @@ ORDER_ROWS_SCHEMA = StructType(
     ]
 )
 
+# Partner feed: raw text lines of landed CSV files.
+CSV_LINES_SCHEMA = StructType(
+    [
+        StructField("source_file", StringType()),
+        StructField("line_no", LongType()),
+        StructField("line", StringType()),
+        StructField("delivered_at", TimestampType()),
+    ]
+)
+
+# Manifest: one row per file delivery.
+LANDING_FILES_SCHEMA = StructType(
+    [
+        StructField("delivery_id", LongType()),
+        StructField("file_path", StringType()),
+        StructField("feed", StringType()),
+        StructField("period_year", StringType()),
+        StructField("period_month", StringType()),
+        StructField("delivery_no", IntegerType()),
+        StructField("delivered_at", TimestampType()),
+        StructField("declared_rows", LongType()),
+        StructField("byte_size", LongType()),
+        StructField("checksum", StringType()),
+    ]
+)
+
+# Scheduled load runs.
+PIPELINE_RUNS_SCHEMA = StructType(
+    [
+        StructField("run_id", LongType()),
+        StructField("trigger_time", TimestampType()),
+        StructField("p_year", StringType()),
+        StructField("p_month", StringType()),
+        StructField("p_source_file", StringType()),
+        StructField("status", StringType()),
+        StructField("failed_activity", StringType()),
+        StructField("started_at", TimestampType()),
+        StructField("ended_at", TimestampType()),
+        StructField("message", StringType()),
+    ]
+)
+
 # The seven order columns with their business types.
 TYPED_ORDER_SCHEMA = StructType(
     [
@@ -147,3 +189,12 @@ ISSUE_SCHEMA = StructType(
         StructField("values_found", ArrayType(StringType())),
     ]
 )
+
+
+# Declared schema of each landed table; tables are read with it, never inferred.
+LANDED_SCHEMAS = {
+    "order_rows": ORDER_ROWS_SCHEMA,
+    "csv_lines": CSV_LINES_SCHEMA,
+    "landing_files": LANDING_FILES_SCHEMA,
+    "pipeline_runs": PIPELINE_RUNS_SCHEMA,
+}

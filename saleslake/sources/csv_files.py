@@ -34,7 +34,7 @@ def read_csv_typed(
         read_schema = StructType(schema.fields + [StructField(corrupt_column, StringType())])
         reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
     df = reader.schema(read_schema).csv(path)
-    return df.withColumn("source_file", F.input_file_name())
+    return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

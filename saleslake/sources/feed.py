@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from ..functions import cells
 from ..operators.joins import join_small
-from ..schemas import ORDER_COLUMNS, TYPED_ROWS_SCHEMA
+from ..schemas import LANDED_SCHEMAS, ORDER_COLUMNS, TYPED_ROWS_SCHEMA
 
 ROW_KEY = ["source_file", "line_no", "delivered_at"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read one landed table stored as ``<tables_dir>/<name>.parquet``, with its declared schema."""
+    reader = spark.read
+    if name in LANDED_SCHEMAS:
+        reader = reader.schema(LANDED_SCHEMAS[name])
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def latest_deliveries(rows: DataFrame, file_col: str = "source_file") -> DataFrame:

@@ -17,12 +17,15 @@ Inside each year/month partition, bronze is split into hash buckets of the
 source file and silver into hash buckets of the order id.  A reload of some
 files, or an upsert of some orders, then rewrites only their buckets instead
 of whole months, which at scale hold terabytes.  The bucket count is
-``spark.saleslake.layerBuckets`` (default 4); changing it between runs is
-safe because replacements find old rows by their stored partition values.
+``spark.saleslake.layerBuckets`` (default 4).  A bucket value records the
+count it was cut with (``4_3`` is bucket 3 of 4), so changing the count
+between runs is safe: a replacement looks for old rows in the buckets of
+every count found in the stored paths.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -44,12 +47,30 @@ from ..schemas import (
 PERIOD_COLUMNS = ("year", "month")
 BRONZE_PARTITIONS = ("year", "month", "source_bucket")
 SILVER_PARTITIONS = ("year", "month", "order_bucket")
+# Bucket column of each bucketed layer, and the key it hashes.
+BUCKETS = {"source_bucket": "ingestion_source", "order_bucket": "OrderID"}
 BRONZE_STORAGE_SCHEMA = StructType(BRONZE_SCHEMA.fields + [StructField("source_bucket", StringType())])
 SILVER_STORAGE_SCHEMA = StructType(SILVER_SCHEMA.fields + [StructField("order_bucket", StringType())])
 
 
+def bucket_value(column: str, count: int):
+    """Storage bucket of a key: ``<count>_<hash of the key mod count>``."""
+    return F.concat(F.lit(f"{count}_"), F.pmod(F.xxhash64(F.col(column)), F.lit(count)).cast("string"))
+
+
 def _bucket(spark: SparkSession, column: str):
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(layer_buckets(spark))).cast("string")
+    return bucket_value(column, layer_buckets(spark))
+
+
+def stored_bucket_counts(spark: SparkSession, path: str, schema: StructType, bucket_col: str) -> set[int]:
+    """Bucket counts used by the files of a stored table, from its file listing (no data read)."""
+    found = set()
+    pattern = re.compile(rf"/{re.escape(bucket_col)}=([0-9]+)_[0-9]+/")
+    for f in read_layer(spark, path, schema).inputFiles():
+        m = pattern.search(f)
+        if m:
+            found.add(int(m.group(1)))
+    return found
 
 
 def bronze_storage(df: DataFrame) -> DataFrame:
@@ -190,6 +211,15 @@ def read_bronze(spark: SparkSession, lake: LakeLayout) -> DataFrame:
     return read_layer(spark, lake.bronze, BRONZE_STORAGE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames())
 
 
+def bronze_of_sources(spark: SparkSession, lake: LakeLayout, sources: DataFrame) -> DataFrame:
+    """Bronze rows of the given source files (column ``ingestion_source``), reading only their buckets."""
+    counts = stored_bucket_counts(spark, lake.bronze, BRONZE_STORAGE_SCHEMA, "source_bucket") | {layer_buckets(spark)}
+    wanted = sources.select(F.explode(F.array(*[bucket_value("ingestion_source", n) for n in sorted(counts)])).alias("b"))
+    values = [r["b"] for r in wanted.distinct().collect()]
+    stored = read_layer(spark, lake.bronze, BRONZE_STORAGE_SCHEMA).filter(F.col("source_bucket").isin(values))
+    return stored.select(*BRONZE_SCHEMA.fieldNames())
+
+
 def read_silver(spark: SparkSession, lake: LakeLayout) -> DataFrame:
     return read_layer(spark, lake.silver, SILVER_STORAGE_SCHEMA).select(*SILVER_SCHEMA.fieldNames())
 
