@@ -83,3 +83,14 @@ def test_plans_stay_in_the_jvm_and_use_top_k(spark, lake_dir):
     for df in (top, reports.store_revenue_share(metrics.store_performance(silver)), quality_jobs.check_region_job(spark, data_dir(SCALE))):
         p = _plan(df)
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    rows = spark.read.parquet(os.path.join(data_dir(SCALE), "order_rows.parquet"))
+    from saleslake.operators import quality
+    from saleslake.sources import feed
+
+    score_plan = quality.quality_score(feed.typed_rows(rows))._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min_by" in score_plan and "SortAggregate(key=[OrderID" not in score_plan
+    silver_plan = _plan(medallion.lazy_silver(rows))
+    assert silver_plan.count("WindowGroupLimit") >= 2
