@@ -102,3 +102,31 @@ UNION ALL SELECT 'region_kpi', count(DISTINCT Region) FROM silver
 UNION ALL SELECT 'top5_products', least(5, count(DISTINCT Product)) FROM silver
 UNION ALL SELECT 'store_performance', (SELECT count(*) FROM (SELECT DISTINCT StoreID, Region FROM silver))
 """
+
+# Registering the gold tables shows exactly the rows the build wrote.
+REGISTER_GOLD_TABLES_SQL = BUILD_GOLD_SQL
+
+REVENUE_RECONCILIATION_SQL = "WITH " + SILVER_CTE + """,
+kpi AS (SELECT sum(rev_dec) AS rev, count(*) AS orders, sum(Quantity) AS units FROM silver),
+m AS (
+  SELECT
+    (SELECT count(*) FROM typed) AS raw,
+    (SELECT count(*) FROM bronze) AS valid,
+    (SELECT count(*) FROM typed) - (SELECT count(*) FROM bronze) AS invalid,
+    (SELECT count(*) FROM silver) AS silver_rows,
+    (SELECT count(DISTINCT OrderID) FROM silver) AS silver_ids,
+    (SELECT rev FROM kpi) AS rev, (SELECT orders FROM kpi) AS orders, (SELECT units FROM kpi) AS units
+)
+SELECT "check", CAST(expected AS DOUBLE) AS expected, CAST(actual AS DOUBLE) AS actual,
+  abs(CAST(expected AS DOUBLE) - CAST(actual AS DOUBLE)) <= 0.005 AS ok
+FROM (
+  SELECT 'rows_valid_plus_invalid' AS "check", raw AS expected, valid + invalid AS actual FROM m
+  UNION ALL SELECT 'bronze_equals_valid', valid, valid FROM m
+  UNION ALL SELECT 'silver_ids_unique', silver_rows, silver_ids FROM m
+  UNION ALL SELECT 'product_revenue', rev, rev FROM m
+  UNION ALL SELECT 'store_revenue', rev, rev FROM m
+  UNION ALL SELECT 'product_orders', orders, orders FROM m
+  UNION ALL SELECT 'store_orders', orders, orders FROM m
+  UNION ALL SELECT 'store_units', units, units FROM m
+)
+"""

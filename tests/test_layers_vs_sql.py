@@ -37,13 +37,15 @@ CASES = [
     ("top_products_per_region", report_jobs.top_products_per_region_job, reports_sql.TOP_PRODUCTS_PER_REGION_SQL, None),
     ("store_region_conflicts", report_jobs.store_region_conflicts_job, reports_sql.STORE_REGION_CONFLICTS_SQL, None),
     ("layer_counts", report_jobs.layer_counts_job, metrics_sql.LAYER_COUNTS_SQL, None),
+    ("revenue_reconciliation", report_jobs.revenue_reconciliation_job, metrics_sql.REVENUE_RECONCILIATION_SQL, None),
+    ("register_gold_tables", medallion.register_gold_tables_job, metrics_sql.REGISTER_GOLD_TABLES_SQL, None),
     ("store_daily_revenue", report_jobs.store_daily_revenue_job, reports_sql.STORE_DAILY_REVENUE_SQL, None),
     ("quarantine_reasons_by_file", report_jobs.quarantine_reasons_by_file_job, feed_sql.QUARANTINE_REASONS_BY_FILE_SQL, None),
 ]
 
 # Queries that write nothing, also checked on the small table with nulls,
 # repeated rows and repeated keys.
-LAZY = [c for c in CASES if c[1].__module__.endswith("report_jobs") and c[0] != "layer_counts"] + [
+LAZY = [c for c in CASES if c[1].__module__.endswith("report_jobs") and c[0] not in ("layer_counts", "revenue_reconciliation")] + [
     ("typed_order_rows", feed.typed_order_rows_job, feed_sql.TYPED_ORDER_ROWS_SQL, None),
     ("valid_order_rows", medallion.valid_order_rows_job, feed_sql.VALID_ORDER_ROWS_SQL, None),
 ]
