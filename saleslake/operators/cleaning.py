@@ -120,10 +120,19 @@ def dedup_keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFr
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def silver_shape(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with revenue and standardised region, in silver's columns (not yet one per id)."""
+    return standardize_text(add_revenue(bronze)).select(*SILVER_SCHEMA.fieldNames())
+
+
+def first_per_order(candidates: DataFrame) -> DataFrame:
+    """One silver-shaped row per OrderID: the first in landing order."""
+    return dedup_keep_first(candidates, ["OrderID"], list(SILVER_ORDER)).select(*SILVER_SCHEMA.fieldNames())
+
+
 def silver_rows(bronze: DataFrame) -> DataFrame:
     """Bronze with revenue, standardised region and one row per OrderID."""
-    enriched = standardize_text(add_revenue(bronze))
-    return dedup_keep_first(enriched, ["OrderID"], list(SILVER_ORDER)).select(*SILVER_SCHEMA.fieldNames())
+    return first_per_order(silver_shape(bronze))
 
 
 def quarantine_reasons_by_file(typed: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:

@@ -220,6 +220,15 @@ def bronze_of_sources(spark: SparkSession, lake: LakeLayout, sources: DataFrame)
     return stored.select(*BRONZE_SCHEMA.fieldNames())
 
 
+def silver_of_orders(spark: SparkSession, lake: LakeLayout, orders: DataFrame) -> DataFrame:
+    """Silver rows of the given order ids (column ``OrderID``), reading only their buckets."""
+    counts = stored_bucket_counts(spark, lake.silver, SILVER_STORAGE_SCHEMA, "order_bucket") | {layer_buckets(spark)}
+    wanted = orders.select(F.explode(F.array(*[bucket_value("OrderID", n) for n in sorted(counts)])).alias("b"))
+    values = [r["b"] for r in wanted.distinct().collect()]
+    stored = read_layer(spark, lake.silver, SILVER_STORAGE_SCHEMA).filter(F.col("order_bucket").isin(values))
+    return stored.select(*SILVER_SCHEMA.fieldNames()).join(orders, "OrderID", "left_semi")
+
+
 def read_silver(spark: SparkSession, lake: LakeLayout) -> DataFrame:
     return read_layer(spark, lake.silver, SILVER_STORAGE_SCHEMA).select(*SILVER_SCHEMA.fieldNames())
 
