@@ -14,7 +14,7 @@ while passages that many unrelated documents quote bring nobody together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ SKETCH_SIZE = 64
 FREQUENT_VALUES = 100_000  # most frequent sketch values whose counts are sent to the executors (1.6 MB)
 BLOCK_ROWS = 256  # documents of one bucket that meet as a block
 COLUMNS_AT_ONCE = 8192
+BITMAP_BITS = 1 << 26  # of the filter on documents that need comparing (8 MB)
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
@@ -176,13 +177,35 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return first
 
 
+def _bitmap(nodes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of fixed size that is true for every id of ``nodes``, and for few others."""
+    bit = F.pmod(F.xxhash64("node"), F.lit(BITMAP_BITS))
+    packed = (
+        nodes.select((bit / 64).cast("int").alias("place"), F.expr("shiftleft(1L, int(pmod(xxhash64(node), 64)))").alias("bits"))
+        .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+    )
+    table = np.zeros(BITMAP_BITS // 64, np.int64)
+    table[packed.column("place").to_numpy()] = packed.column("bits").to_numpy()
+    shared = nodes.sparkSession.sparkContext.broadcast(table)
+    return lambda hashes: (shared.value[hashes % BITMAP_BITS // 64] >> (hashes % 64)) & 1 > 0
+
+
 def _links(docs: DataFrame, meetings: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Verified links between documents, at most one less than a meeting has documents."""
+    places = "array<struct<bucket:long,one:int,other:int>>"
+    by_node = stage(
+        meetings.groupBy("node").agg(
+            F.collect_list(F.struct("bucket", "meeting.one", "meeting.other")).cast(places).alias("meetings")
+        ),
+        "meetings",
+    )
+    has_meeting = _bitmap(by_node)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(has_meeting(batch.column(2).to_numpy())))
             shingles = pa.array([s.tobytes() for s in _shingle_sets(batch.column(1), shingle_words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), shingles, batch.column(2)], ["node", "shingles", "meetings"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), shingles], ["node", "shingles"])
 
     def compare(meeting: pa.Table) -> pa.Table:
         meeting = meeting.sort_by("node")
@@ -191,14 +214,11 @@ def _links(docs: DataFrame, meetings: DataFrame, shingle_words: int, percent: in
         moved = first < np.arange(len(nodes))
         return pa.table({"node": nodes[moved], "near": nodes[first[moved]]})
 
-    places = "array<struct<bucket:long,one:int,other:int>>"
-    by_node = meetings.groupBy("node").agg(
-        F.collect_list(F.struct("bucket", "meeting.one", "meeting.other")).cast(places).alias("meetings")
-    )
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).where("node is not null")
     return (
-        texts.join(by_node, "node")
-        .mapInArrow(sets, f"node long, shingles binary, meetings {places}")
+        texts.withColumn("hash", F.xxhash64("node"))
+        .mapInArrow(sets, "node long, shingles binary")
+        .join(by_node, "node")
         .select("node", "shingles", F.explode("meetings").alias("meeting"))
         .groupBy("meeting").applyInArrow(compare, "node long, near long")
     )

@@ -37,6 +37,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; sorting integers is much faster than hashing them."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def byte_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, offsets) for runs of rows of about ``most`` bytes; a null is an empty text.
 
@@ -118,7 +124,7 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> list[np.n
     sets = []
     for begin, end in zip(first[:-1].tolist(), first[1:].tolist()):
         if end - begin >= size:
-            sets.append(np.unique(shingles[begin : end - size + 1]))
+            sets.append(distinct(shingles[begin : end - size + 1]))
         elif end > begin:
             short = (words[begin:end] * weights[: end - begin]).sum(dtype=np.uint64) + np.uint64(end - begin)
             sets.append(mix(np.array([short], dtype=np.uint64)))
