@@ -43,7 +43,9 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
-def byte_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def byte_slices(
+    texts: pa.Array, most: int = SLICE_BYTES, most_rows: int = 1 << 20
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, offsets) for runs of rows of about ``most`` bytes; a null is an empty text.
 
     A text longer than ``most`` is a run of its own: texts are never cut.
@@ -55,6 +57,7 @@ def byte_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
     row = 0
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, side="right")) - 1)
+        stop = min(stop, row + most_rows)
         yield row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
         row = stop
 
