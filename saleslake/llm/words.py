@@ -62,6 +62,12 @@ def byte_slices(
         row = stop
 
 
+def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs ``values[start : start + length]``, one after the other."""
+    before = np.cumsum(lengths) - lengths
+    return values[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
+
+
 _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
 
@@ -103,13 +109,14 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tup
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each span of bytes, with A-Z taken as a-z."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, ignore_case: bool = True) -> np.ndarray:
+    """64-bit hash of each span of bytes; with ``ignore_case``, A-Z are taken as a-z."""
     if not len(starts):
         return np.empty(0, np.uint64)
     powers, inverses = _power_tables(len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_LOWER_VALUES[data] * powers[: len(data)], out=sums[1:])
+    values = _LOWER_VALUES if ignore_case else _BYTE_VALUES
+    np.cumsum(values[data] * powers[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
