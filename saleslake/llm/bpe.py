@@ -19,12 +19,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from saleslake.llm.words import distinct, take_runs
+from saleslake.llm.words import byte_slices, distinct, take_runs
 
 # How byte-level vocabularies cut a text into words before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KNOWN_WORDS = 400_000  # distinct words kept from one batch to the next
+KNOWN_WORDS = 250_000  # distinct words kept from one part of a partition to the next
+PART_BYTES = 6 << 20  # bytes of text whose new words are merged together
 
 
 def _byte_letters() -> list[str]:
@@ -68,7 +70,7 @@ def read_vocabulary(path: str) -> Vocabulary:
     spelled = {i: bytes(of_letter[x] for x in token) for token, i in ids.items()} | {i: t.encode() for t, i in special.items()}
     tokens = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
     return Vocabulary(
-        np.array([ids[x] for x in letters]), pairs[order], order, left, right, merged,
+        np.array([ids[x] for x in letters], np.int32), pairs[order], order, left, right, merged,
         np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)]), special,
     )
 
@@ -77,7 +79,7 @@ def merge_words(found: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray,
     """Ids of all words one after the other, and where each word's ids start."""
     v, lengths = vocabulary, np.array([len(w) for w in found], np.int64)
     symbol = v.byte_ids[np.frombuffer(b"".join(found), np.uint8)]
-    after, before = np.arange(1, len(symbol) + 1), np.arange(-1, len(symbol) - 1)
+    after, before = np.arange(1, len(symbol) + 1, dtype=np.int32), np.arange(-1, len(symbol) - 1, dtype=np.int32)
     ends = np.cumsum(lengths)
     after[ends - 1], before[ends - lengths] = -1, -1
     alive = np.ones(len(symbol), bool)
@@ -86,7 +88,7 @@ def merge_words(found: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray,
 
     def list_pairs(at: np.ndarray) -> None:
         """Add the pairs that start at these positions to the lists of their ranks."""
-        keys = symbol[at] << 32 | symbol[after[at]]
+        keys = symbol[at].astype(np.int64) << 32 | symbol[after[at]]
         place = np.minimum(np.searchsorted(v.pairs, keys), len(v.pairs) - 1)
         known = v.pairs[place] == keys
         at, ranks = at[known], v.ranks[place[known]]
@@ -101,7 +103,7 @@ def merge_words(found: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray,
                     heapq.heappush(waiting, rank)
                 positions[rank].append(at[begin:end])
 
-    list_pairs(np.flatnonzero(after >= 0))
+    list_pairs(np.flatnonzero(after >= 0).astype(np.int32))
     while waiting:
         rank = heapq.heappop(waiting)
         at = distinct(np.concatenate(positions.pop(rank)))
@@ -119,7 +121,7 @@ def merge_words(found: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray,
             before[after[followed]] = followed
             list_pairs(np.concatenate([before[at][before[at] >= 0], followed]))
     starts = np.append(0, np.cumsum(alive))[ends - lengths]
-    return symbol[alive].astype(np.int32), starts
+    return symbol[alive], starts
 
 
 class _Numbers(dict):
@@ -188,16 +190,32 @@ def decode_ids(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
         return pa.array([data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
 
-def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """Token ids of a text, as an array of int; a null text has none."""
+def with_tokens(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False) -> DataFrame:
+    """The documents with the token ids of their texts in a column ``ids``, an array of int.
 
-    @F.arrow_udf("array<int>")
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    With ``decoded`` there is also a column ``decoded`` with the text that the ids stand
+    for.  Other columns of these names are replaced.  A null text has no ids.  Tasks
+    pass on their rows in small parts, so that their memory does not depend on the
+    size of a partition.
+    """
+    names = ["ids", *["decoded"] * decoded]
+    docs = docs.drop(*names)
+    columns = [*docs.columns, *names]
+    place = columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
-        for texts in batches:
-            yield encoder.encode(texts)
+        for batch in batches:
+            for row, _, offsets in byte_slices(batch.column(place), PART_BYTES):
+                part = batch.slice(row, len(offsets) - 1)
+                ids = encoder.encode(part.column(place))
+                for begin in range(0, len(part), 256):
+                    some = ids.slice(begin, 256)
+                    added = [some, decode_ids(some, vocabulary)] if decoded else [some]
+                    yield pa.RecordBatch.from_arrays([*part.slice(begin, 256).columns, *added], columns)
 
-    return run(text.cast("string"))
+    added = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *added[: len(names)]]))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -205,16 +223,12 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def run(lists: pa.Array) -> pa.Array:
-        return decode_ids(lists, vocabulary)
+        parts = [decode_ids(lists.slice(k, 256), vocabulary) for k in range(0, len(lists), 256)]
+        return pa.concat_arrays([*parts, pa.array([], pa.string())])
 
     return run(F.coalesce(ids, F.array().cast("array<int>")))
 
 
-def with_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """The documents with the token ids of their texts in a column ``ids``, in place of any other of that name."""
-    return docs.withColumn("ids", encode(docs["text"], read_vocabulary(tokenizer_file)))
-
-
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of the text decoded from them.
 
@@ -227,10 +241,8 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, and SHA-256 digests of its ids and of its decoded text."""
-    vocabulary = read_vocabulary(tokenizer_file)
-    encoded = docs.select("doc_id", encode(docs["text"], vocabulary).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode(F.col("ids"), vocabulary).alias("decoded"))
-    return decoded.select(
+    encoded = with_tokens(docs.select("doc_id", F.col("text").cast("string")), read_vocabulary(tokenizer_file), decoded=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

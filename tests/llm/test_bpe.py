@@ -7,6 +7,7 @@ import os
 import random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from saleslake.llm import bpe
@@ -54,4 +55,9 @@ def test_digests_of_a_table(spark):
         expected.append((i, len(ids), sha(",".join(map(str, ids))), sha(text or "")))
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
     empty = spark.createDataFrame([], "doc_id long, text string, ids string")
-    assert bpe.with_tokens(empty, FILE).columns == ["doc_id", "text", "ids"] and bpe.with_tokens(empty, FILE).count() == 0
+    vocabulary = bpe.read_vocabulary(FILE)
+    encoded = bpe.with_tokens(empty, vocabulary)
+    assert encoded.columns == ["doc_id", "text", "ids"] and encoded.count() == 0
+    docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
+    texts = bpe.with_tokens(docs, vocabulary).select("text", bpe.decode(F.col("ids"), vocabulary).alias("again")).collect()
+    assert len(texts) == 4 and all(r.again == (r.text or "") for r in texts)
