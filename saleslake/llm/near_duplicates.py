@@ -65,13 +65,30 @@ def sketches(docs: DataFrame, shingle_words: int = 5, size: int = SKETCH_SIZE) -
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
+def _bitmap(values: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test of fixed size on the hashes of ids or values: true for every row of a one-column table, and for few others."""
+    hashed = F.xxhash64(*values.columns)
+    packed = (
+        values.select(
+            (F.pmod(hashed, F.lit(BITMAP_BITS)) / 64).cast("int").alias("place"),
+            F.pmod(hashed, F.lit(64)).cast("int").alias("bit"),
+        )
+        .groupBy("place").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+    )
+    table = np.zeros(BITMAP_BITS // 64, np.int64)
+    table[packed.column("place").to_numpy()] = packed.column("bits").to_numpy()
+    shared = values.sparkSession.sparkContext.broadcast(table)
+    return lambda hashes: (shared.value[hashes % BITMAP_BITS // 64] >> (hashes % 64)) & 1 > 0
+
+
 def _listed_values(distinct: DataFrame) -> DataFrame:
-    """The rarer half of each sketch, one row per value: ``value``, ``node``, ``n_shingles``."""
+    """Values in the rarer half of each sketch that other sketches hold too: ``value`` and ``node``."""
     spark = distinct.sparkSession
-    frequent = (
-        distinct.select(F.explode("sketch").alias("value"))
-        .groupBy("value").count().where("count > 2").orderBy(F.desc("count"), "value").limit(FREQUENT_VALUES).toArrow()
+    repeated = stage(
+        distinct.select(F.explode("sketch").alias("value")).groupBy("value").count().where("count > 1"), "repeated_values"
     )
+    is_repeated = _bitmap(repeated.select("value"))
+    frequent = repeated.where("count > 2").orderBy(F.desc("count"), "value").limit(FREQUENT_VALUES).toArrow()
     values, counts = frequent.column("value").to_numpy(), frequent.column("count").to_numpy()
     order = np.argsort(values)
     shared = spark.sparkContext.broadcast((values[order], counts[order]))
@@ -79,7 +96,7 @@ def _listed_values(distinct: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, known_counts = shared.value
         for batch in batches:
-            sketch = batch.column(1).flatten().to_numpy()
+            sketch, hashes = (batch.column(k).flatten().to_numpy() for k in (1, 2))
             lengths = np.diff(batch.column(1).offsets.to_numpy())
             rarity = np.zeros(len(sketch), np.int64)
             if len(known):
@@ -89,11 +106,13 @@ def _listed_values(distinct: DataFrame) -> DataFrame:
             order = np.lexsort((sketch, rarity, owner))
             place = np.arange(len(sketch)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             kept = order[place < (lengths // 2 + 1)[owner]]
+            kept = kept[is_repeated(hashes[kept])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(sketch[kept]), batch.column(0).take(pa.array(owner[kept]))], ["value", "node"]
             )
 
-    return distinct.select("node", "sketch").mapInArrow(run, "value long, node long")
+    hashes = F.transform("sketch", lambda value: F.xxhash64(value))
+    return distinct.select("node", "sketch", hashes).mapInArrow(run, "value long, node long")
 
 
 def _buckets(listed: DataFrame) -> DataFrame:
@@ -124,6 +143,18 @@ def _blocks(buckets: DataFrame) -> DataFrame:
     )
 
 
+def pack(shingles: np.ndarray) -> bytes:
+    """A shingle set as the upper 40 bits of its hashes, which still tell the shingles of two documents apart."""
+    return (shingles >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The set that ``pack`` wrote, in the same order."""
+    shingles = np.zeros((len(packed) // 5, 8), np.uint8)
+    shingles[:, :5] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return shingles.view(np.uint64).ravel()
+
+
 def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all pairwise intersections, from products of membership matrices."""
     values, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -177,19 +208,6 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return first
 
 
-def _bitmap(nodes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test of fixed size that is true for every id of ``nodes``, and for few others."""
-    bit = F.pmod(F.xxhash64("node"), F.lit(BITMAP_BITS))
-    packed = (
-        nodes.select((bit / 64).cast("int").alias("place"), F.expr("shiftleft(1L, int(pmod(xxhash64(node), 64)))").alias("bits"))
-        .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-    )
-    table = np.zeros(BITMAP_BITS // 64, np.int64)
-    table[packed.column("place").to_numpy()] = packed.column("bits").to_numpy()
-    shared = nodes.sparkSession.sparkContext.broadcast(table)
-    return lambda hashes: (shared.value[hashes % BITMAP_BITS // 64] >> (hashes % 64)) & 1 > 0
-
-
 def _links(docs: DataFrame, meetings: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Verified links between documents, at most one less than a meeting has documents."""
     places = "array<struct<bucket:long,one:int,other:int>>"
@@ -199,18 +217,18 @@ def _links(docs: DataFrame, meetings: DataFrame, shingle_words: int, percent: in
         ),
         "meetings",
     )
-    has_meeting = _bitmap(by_node)
+    has_meeting = _bitmap(by_node.select("node"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(has_meeting(batch.column(2).to_numpy())))
-            shingles = pa.array([s.tobytes() for s in _shingle_sets(batch.column(1), shingle_words)], pa.binary())
+            shingles = pa.array([pack(s) for s in _shingle_sets(batch.column(1), shingle_words)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), shingles], ["node", "shingles"])
 
     def compare(meeting: pa.Table) -> pa.Table:
         meeting = meeting.sort_by("node")
         nodes = meeting.column("node").to_numpy()
-        first = linked([np.frombuffer(s.as_buffer(), np.uint64) for s in meeting.column("shingles")], percent)
+        first = linked([unpack(s.as_py()) for s in meeting.column("shingles")], percent)
         moved = first < np.arange(len(nodes))
         return pa.table({"node": nodes[moved], "near": nodes[first[moved]]})
 
