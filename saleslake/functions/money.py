@@ -10,13 +10,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .cells import MONEY_DECIMAL
-
 
 def money(c: Column | str) -> Column:
-    """A stored double money value back as the exact decimal that was written."""
+    """A stored money value in cents precision back as the exact decimal that was written."""
+    c = F.col(c) if isinstance(c, str) else c
+    return c.cast("decimal(38,2)")
+
+
+def price(c: Column | str) -> Column:
+    """A value with up to ten fraction digits, such as a unit price, as an exact decimal."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.cast(MONEY_DECIMAL)
+    return c.cast("decimal(34,10)")
+
+
+def times_quantity(unit_price: Column, quantity: Column) -> Column:
+    """Quantity times price on exact decimals, rounded half away from zero to cents, as a double.
+
+    Whole and fractional part are multiplied apart, so that only the fraction is
+    rounded and prices of up to twenty digits keep all of them.  A larger price has
+    no fraction as a double, and its product is rounded to a double once.
+    """
+    exact = unit_price.try_cast("decimal(38,18)")
+    whole = F.floor(exact).cast("decimal(20,0)")
+    cents = F.round((exact - whole).cast("decimal(19,18)") * quantity.cast("decimal(10,0)"), 2)
+    return F.coalesce((whole * quantity.cast("decimal(10,0)") + cents).cast("double"), unit_price * quantity)
 
 
 def round_money(c: Column) -> Column:
@@ -29,16 +46,17 @@ def ratio_half_away(numerator: Column, denominator: Column, digits: int) -> Colu
 
     Uses Spark's integral division (``div``) on exact decimals, so a ratio just
     below a rounding boundary is never pushed across it by an intermediate
-    rounding.  The operands are at most 20 integer and 10 fraction digits.
+    rounding.  Operands of more than 20 integer digits are divided as doubles.
     Null when the denominator is 0 or null.
     """
     scale = 10 ** digits
-    num = F.abs(numerator.cast("decimal(30,10)"))
-    den = F.abs(denominator.cast("decimal(30,10)"))
+    num = F.abs(numerator.try_cast("decimal(30,10)"))
+    den = F.abs(denominator.try_cast("decimal(30,10)"))
     units = F.call_function("div", num * F.lit(2 * scale) + den, den * F.lit(2))
     negative = (numerator < 0) != (denominator < 0)
     signed = F.when(negative, -units).otherwise(units)
-    return F.when(denominator != 0, signed.cast("double") / F.lit(float(scale)))
+    large = F.round(numerator.cast("double") / denominator.cast("double"), digits)
+    return F.when(denominator != 0, F.coalesce(signed.cast("double") / F.lit(float(scale)), large))
 
 
 def mean_half_away(total: Column, count: Column, digits: int = 2) -> Column:

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import money
+from ..functions.money import times_quantity
 from ..functions.text import standardize_region
 from ..schemas import BRONZE_SCHEMA, ORDER_COLUMNS, POSITIVE_COLUMNS, REQUIRED_COLUMNS, SILVER_SCHEMA
 
@@ -62,8 +62,8 @@ def quarantine_rows(typed_with_raw: DataFrame, required: tuple[str, ...] = REQUI
 
 
 def run_timestamp() -> dt.datetime:
-    """UTC start time of a run, as a naive UTC datetime."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """Start time of a run, with its time zone (UTC)."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def add_ingestion_metadata(df: DataFrame, run_ts: dt.datetime | Column, source_col: str = "source_file") -> DataFrame:
@@ -97,7 +97,7 @@ def bronze_rows(typed: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
 
 def revenue(quantity: str = "Quantity", price: str = "UnitPrice") -> Column:
     """Quantity times unit price on exact decimals, rounded half away from zero to cents."""
-    return F.round(F.col(quantity).cast("decimal(10,0)") * money(price), 2).cast("double")
+    return times_quantity(F.col(price), F.col(quantity))
 
 
 def add_revenue(df: DataFrame, quantity: str = "Quantity", price: str = "UnitPrice") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import mean_half_away, money, round_money
+from ..functions.money import mean_half_away, money, price, round_money
 
 # Gold table names, as stored and registered in the catalog.
 GOLD_TABLES = ("region_kpi", "top5_products", "store_performance")
@@ -26,7 +26,7 @@ def product_summary(silver: DataFrame) -> DataFrame:
         _revenue_sum().alias("_rev"),
         F.sum("Quantity").alias("TotalQuantity"),
         F.count(F.lit(1)).alias("TotalOrders"),
-        F.sum(money("UnitPrice")).alias("_price"),
+        F.sum(price("UnitPrice")).alias("_price"),
     )
     return agg.select(
         "Product",
@@ -120,7 +120,7 @@ def grand_totals(kpi: DataFrame) -> DataFrame:
         F.sum(money("TotalRevenue")).cast("double").alias("GrandTotalRevenue"),
         F.sum("TotalOrders").cast("bigint").alias("GrandTotalOrders"),
         F.sum("TotalUnitsSold").cast("bigint").alias("GrandTotalUnits"),
-        F.avg(money("AvgOrderValue")).cast("double").alias("OverallAvgOrderValue"),
+        F.avg(price("AvgOrderValue")).cast("double").alias("OverallAvgOrderValue"),
     )
 
 

@@ -78,7 +78,7 @@ def copy_period_to_parquet(spark: SparkSession, lines: DataFrame, lake: LakeLayo
 
 def copy_period_to_parquet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy every partner-feed file to Parquet in one job and return the union of the copies."""
-    lake = LakeLayout.for_session(spark)
+    lake = LakeLayout.for_run(spark, "raw_copy")
     lines = _lines(spark, tables_dir)
     copy_to_parquet(lines, lake)
     files = lines.select("source_file").distinct()

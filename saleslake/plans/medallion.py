@@ -103,21 +103,21 @@ def valid_order_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_invalid_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the quarantine table of invalid current rows and return it as stored."""
-    lake = LakeLayout.for_session(spark)
+    lake = LakeLayout.for_run(spark)
     layers.write_snapshot(cleaning.quarantine_rows(feed.typed_rows(_rows(spark, tables_dir))), lake.quarantine)
     return spark.read.parquet(lake.quarantine)
 
 
 def build_bronze_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write bronze from all current rows and return it read back from storage."""
-    lake = LakeLayout.for_session(spark)
+    lake = LakeLayout.for_run(spark)
     write_bronze(spark, _rows(spark, tables_dir), lake)
     return layers.read_bronze(spark, lake)
 
 
 def build_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write bronze and silver (with its summaries) and return silver as stored."""
-    lake = LakeLayout.for_session(spark)
+    lake = LakeLayout.for_run(spark)
     write_bronze(spark, _rows(spark, tables_dir), lake)
     write_silver(spark, lake)
     return layers.read_silver(spark, lake)
@@ -125,7 +125,7 @@ def build_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full load through gold; one row per gold table with the rows written."""
-    lake = LakeLayout.for_session(spark)
+    lake = LakeLayout.for_run(spark)
     write_bronze(spark, _rows(spark, tables_dir), lake)
     write_silver(spark, lake)
     return write_gold(spark, lake)
@@ -144,14 +144,14 @@ def region_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_silver_lake(spark: SparkSession, tables_dir: str) -> LakeLayout:
-    lake = LakeLayout.for_session(spark)
+    lake = LakeLayout.for_run(spark)
     write_bronze(spark, _rows(spark, tables_dir), lake)
     write_silver(spark, lake)
     return lake
 
 
 def _gold_job(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    lake = build_all(spark, tables_dir)
+    lake = build_all(spark, tables_dir, LakeLayout.for_run(spark))
     return layers.read_gold(spark, lake, table)
 
 
@@ -172,12 +172,12 @@ def top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_gold_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full load, then (re)register the gold catalog tables and count their rows."""
-    lake = build_all(spark, tables_dir)
+    lake = build_all(spark, tables_dir, LakeLayout.for_run(spark))
     return register_gold_tables(spark, lake)
 
 
 def _catalog_gold(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    lake = build_all(spark, tables_dir)
+    lake = build_all(spark, tables_dir, LakeLayout.for_run(spark))
     register_gold_tables(spark, lake)
     return layers.read_catalog_gold(spark, table)
 
@@ -205,7 +205,7 @@ def top_stores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_kpi_rows_from_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five region KPI rows read straight from the gold files, with no catalog table."""
-    lake = build_all(spark, tables_dir)
+    lake = build_all(spark, tables_dir, LakeLayout.for_run(spark))
     return layers.query_files(
         spark,
         lake.gold("region_kpi"),
@@ -217,7 +217,7 @@ def top_kpi_rows_from_files_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def partition_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per (year, month) partition of bronze, read back from storage."""
-    lake = LakeLayout.for_session(spark)
+    lake = LakeLayout.for_run(spark)
     write_bronze(spark, _rows(spark, tables_dir), lake)
     return metrics.partition_counts(layers.read_bronze(spark, lake))
 

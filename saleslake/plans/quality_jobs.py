@@ -95,7 +95,8 @@ def invalid_value_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit the current rows, save the report as JSON under gold/quality and return it as saved."""
     rows = feed.read_table(spark, tables_dir, "order_rows")
-    present = [c for c in ORDER_COLUMNS if c in rows.columns]
+    stored = spark.read.parquet(f"{tables_dir.rstrip('/')}/order_rows.parquet").columns
+    present = [c for c in ORDER_COLUMNS if c in stored]
     for c in ORDER_COLUMNS:
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(None).cast("string"))
@@ -104,7 +105,7 @@ def quality_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = feed.typed_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = quality.quality_audit(cells, present, "order_rows", cleaning.run_timestamp())
-        lake = LakeLayout.for_session(spark)
+        lake = LakeLayout.for_run(spark, "quality")
         report.coalesce(1).write.mode("overwrite").json(lake.quality)
     finally:
         cells.unpersist()

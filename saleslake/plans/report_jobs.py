@@ -57,7 +57,7 @@ def store_region_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def full_load_layers(spark: SparkSession, tables_dir: str) -> tuple[LakeLayout, dict[str, DataFrame]]:
     """Run a full load and return every layer of it, read back where it is stored."""
-    lake = medallion.build_all(spark, tables_dir)
+    lake = medallion.build_all(spark, tables_dir, LakeLayout.for_run(spark))
     typed = feed.typed_rows(feed.read_table(spark, tables_dir, "order_rows"))
     tables = {
         "raw": typed,

@@ -17,10 +17,10 @@ from ..operators.joins import join_small
 from ..schemas import ORDER_COLUMNS
 from .feed import current_rows
 
-# In a reversed line: a comma followed by an even number of double quotes up
-# to the end, i.e. in the original line a comma preceded by an even number of
-# quotes, which is a comma outside any quoted field.
-_COMMA_OUTSIDE_QUOTES_REVERSED = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A comma and the field after it: text without quotes and commas, and quoted
+# stretches, the last of which may lack its closing quote.  The quantifiers never
+# give back what they matched, so the pattern reads a line once.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 _BOM = "\ufeff"
 
 # Typing of each order column, applied to a field's text.
@@ -48,11 +48,9 @@ def current_lines(lines: DataFrame) -> DataFrame:
 def split_fields(line: Column) -> Column:
     """Split a CSV line at commas outside double quotes; enclosing quotes removed, doubled quotes made single.
 
-    Quotes toggle the quoted state from left to right.  The split runs on the
-    reversed line, where "an even number of quotes before" becomes a lookahead.
+    Quotes toggle the quoted state from left to right.
     """
-    reversed_fields = F.split(F.reverse(line), _COMMA_OUTSIDE_QUOTES_REVERSED, -1)
-    raw = F.transform(F.reverse(reversed_fields), lambda f: F.reverse(f))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
 
     def unquote(f: Column) -> Column:
         quoted = f.rlike(r'\A"[\s\S]*"\z') & (F.length(f) >= 2)

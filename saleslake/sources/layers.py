@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import re
 import uuid
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +96,11 @@ class LakeLayout:
         root = lake_root(spark)
         return cls(root if name is None else f"{root}/{name}")
 
+    @classmethod
+    def for_run(cls, spark: SparkSession, name: str = "build") -> "LakeLayout":
+        """A lake of its own for one run, so that runs over other tables never mix."""
+        return cls(f"{lake_root(spark)}/runs/{name}-{uuid.uuid4().hex}")
+
     @property
     def bronze(self) -> str:
         return f"{self.root}/bronze"
