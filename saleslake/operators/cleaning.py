@@ -139,9 +139,15 @@ def quarantine_reasons_by_file(typed: DataFrame, required: tuple[str, ...] = REQ
     """Invalid current rows per file and failing column, to send each sender targeted fixes.
 
     A row failing several columns counts once under each; ``rows`` per file
-    and reason, with the file's current row count alongside.
+    and reason, with the file's current row count alongside.  Rows are first
+    counted per file and set of reasons, of which there are few.
     """
-    per_file = typed.groupBy("source_file").agg(F.count(F.lit(1)).cast("bigint").alias("file_rows"))
-    reasons = invalid_rows(typed, required).select("source_file", F.explode(failure_reasons(required)).alias("reason"))
-    counted = reasons.groupBy("source_file", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    return counted.join(per_file, "source_file").select("source_file", "reason", "rows", "file_rows")
+    by_reasons = typed.groupBy("source_file", failure_reasons(required).alias("reasons")).agg(F.count(F.lit(1)).alias("n"))
+    per_file = by_reasons.groupBy("source_file").agg(
+        F.sum("n").alias("file_rows"), F.collect_list(F.struct("reasons", "n")).alias("counts")
+    )
+    counts = per_file.select("source_file", "file_rows", F.explode("counts").alias("c"))
+    reasons = counts.select("source_file", "file_rows", F.explode("c.reasons").alias("reason"), F.col("c.n").alias("n"))
+    return reasons.groupBy("source_file", "reason", "file_rows").agg(F.sum("n").alias("rows")).select(
+        "source_file", "reason", "rows", "file_rows"
+    )

@@ -1,8 +1,9 @@
 """Aggregates over silver: product and region summaries and the gold KPI tables.
 
 Money is aggregated as exact decimals (see :mod:`saleslake.functions.money`).
-Every aggregate is a single hash aggregate with a map-side partial step, so a
-hot store or region is combined before the shuffle.
+Silver is reduced once to totals per store, region and product, with a map-side
+partial step, so a hot store or region is combined before the shuffle; all tables
+are computed from those totals.
 """
 
 from __future__ import annotations
@@ -16,98 +17,83 @@ from ..functions.money import mean_half_away, money, price, round_money
 GOLD_TABLES = ("region_kpi", "top5_products", "store_performance")
 
 
-def _revenue_sum():
-    return F.sum(money("Revenue"))
+def sales_totals(silver: DataFrame) -> DataFrame:
+    """Exact totals per store, region and product, from which every summary and gold table follows.
+
+    The table grows with stores and products, not with orders, so one pass over
+    silver serves all of them.
+    """
+    return silver.groupBy("StoreID", "Region", "Product").agg(
+        F.sum(money("Revenue")).alias("revenue"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("Quantity").alias("units"),
+        F.sum(price("UnitPrice")).alias("prices"),
+        F.max("Revenue").alias("largest"),
+        F.min("Revenue").alias("smallest"),
+    )
 
 
-def product_summary(silver: DataFrame) -> DataFrame:
+def product_summary(totals: DataFrame) -> DataFrame:
     """Per product: revenue, units, orders and the plain mean unit price."""
-    agg = silver.groupBy("Product").agg(
-        _revenue_sum().alias("_rev"),
-        F.sum("Quantity").alias("TotalQuantity"),
-        F.count(F.lit(1)).alias("TotalOrders"),
-        F.sum(price("UnitPrice")).alias("_price"),
+    agg = totals.groupBy("Product").agg(
+        F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.sum("orders").alias("orders"), F.sum("prices").alias("prices")
     )
     return agg.select(
         "Product",
-        round_money(F.col("_rev")).alias("TotalRevenue"),
-        F.col("TotalQuantity").cast("bigint").alias("TotalQuantity"),
-        "TotalOrders",
-        mean_half_away(F.col("_price"), F.col("TotalOrders")).alias("AvgUnitPrice"),
+        round_money(F.col("revenue")).alias("TotalRevenue"),
+        F.col("units").alias("TotalQuantity"),
+        F.col("orders").alias("TotalOrders"),
+        mean_half_away(F.col("prices"), F.col("orders")).alias("AvgUnitPrice"),
     )
 
 
-def region_summary(silver: DataFrame) -> DataFrame:
+def region_summary(totals: DataFrame) -> DataFrame:
     """Per standardised region: revenue, units, orders and mean order value."""
-    agg = silver.groupBy("Region").agg(
-        _revenue_sum().alias("_rev"),
-        F.sum("Quantity").alias("TotalQuantity"),
-        F.count(F.lit(1)).alias("TotalOrders"),
-    )
-    return agg.select(
-        "Region",
-        round_money(F.col("_rev")).alias("TotalRevenue"),
-        F.col("TotalQuantity").cast("bigint").alias("TotalQuantity"),
-        "TotalOrders",
-        mean_half_away(F.col("_rev"), F.col("TotalOrders")).alias("AvgOrderValue"),
+    return region_kpi(totals).select(
+        "Region", "TotalRevenue", F.col("TotalUnitsSold").alias("TotalQuantity"), "TotalOrders", "AvgOrderValue"
     )
 
 
-def region_kpi(silver: DataFrame) -> DataFrame:
+def region_kpi(totals: DataFrame) -> DataFrame:
     """Gold region KPIs: revenue, orders, units and mean, largest and smallest order value."""
-    agg = silver.groupBy("Region").agg(
-        _revenue_sum().alias("_rev"),
-        F.count(F.lit(1)).alias("TotalOrders"),
-        F.sum("Quantity").alias("TotalUnitsSold"),
-        F.max("Revenue").alias("_max"),
-        F.min("Revenue").alias("_min"),
+    agg = totals.groupBy("Region").agg(
+        F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.sum("units").alias("units"),
+        F.max("largest").alias("largest"), F.min("smallest").alias("smallest"),
     )
     return agg.select(
         "Region",
-        round_money(F.col("_rev")).alias("TotalRevenue"),
-        "TotalOrders",
-        F.col("TotalUnitsSold").cast("bigint").alias("TotalUnitsSold"),
-        mean_half_away(F.col("_rev"), F.col("TotalOrders")).alias("AvgOrderValue"),
-        round_money(money("_max")).alias("MaxOrderValue"),
-        round_money(money("_min")).alias("MinOrderValue"),
+        round_money(F.col("revenue")).alias("TotalRevenue"),
+        F.col("orders").alias("TotalOrders"),
+        F.col("units").alias("TotalUnitsSold"),
+        mean_half_away(F.col("revenue"), F.col("orders")).alias("AvgOrderValue"),
+        round_money(money("largest")).alias("MaxOrderValue"),
+        round_money(money("smallest")).alias("MinOrderValue"),
     )
 
 
-def store_performance(silver: DataFrame) -> DataFrame:
-    """Gold store performance per (StoreID, Region); a null store is a group of its own.
-
-    The exact distinct product count is planned as two aggregates: first on
-    (store, region, product), which collapses a hot store map-side, then per
-    store and region.
-    """
-    per_product = silver.groupBy("StoreID", "Region", "Product").agg(
-        _revenue_sum().alias("_rev"),
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("Quantity").alias("_units"),
-    )
-    agg = per_product.groupBy("StoreID", "Region").agg(
-        F.sum("_rev").alias("_rev"),
-        F.sum("_n").alias("TotalOrders"),
-        F.sum("_units").alias("TotalUnitsSold"),
-        F.count(F.lit(1)).alias("UniqueProducts"),
+def store_performance(totals: DataFrame) -> DataFrame:
+    """Gold store performance per (StoreID, Region); a null store is a group of its own."""
+    agg = totals.groupBy("StoreID", "Region").agg(
+        F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.sum("units").alias("units"),
+        F.count(F.lit(1)).alias("products"),
     )
     return agg.select(
         "StoreID",
         "Region",
-        round_money(F.col("_rev")).alias("TotalRevenue"),
-        F.col("TotalOrders").cast("bigint").alias("TotalOrders"),
-        F.col("TotalUnitsSold").cast("bigint").alias("TotalUnitsSold"),
-        mean_half_away(F.col("_rev"), F.col("TotalOrders")).alias("AvgOrderValue"),
-        F.col("UniqueProducts").cast("bigint").alias("UniqueProducts"),
+        round_money(F.col("revenue")).alias("TotalRevenue"),
+        F.col("orders").alias("TotalOrders"),
+        F.col("units").alias("TotalUnitsSold"),
+        mean_half_away(F.col("revenue"), F.col("orders")).alias("AvgOrderValue"),
+        F.col("products").alias("UniqueProducts"),
     )
 
 
-def top_products(silver: DataFrame, n: int = 5) -> DataFrame:
+def top_products(totals: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` products with the highest rounded revenue, ties by product, ranked from 1.
 
     The limit is planned as a top-k (``TakeOrderedAndProject``), never a full sort.
     """
-    summary = product_summary(silver).withColumnRenamed("TotalQuantity", "TotalUnitsSold")
+    summary = product_summary(totals).withColumnRenamed("TotalQuantity", "TotalUnitsSold")
     order = [F.col("TotalRevenue").desc(), F.col("Product").asc()]
     top = summary.orderBy(*order).limit(n)
     ranked = top.withColumn("Rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))

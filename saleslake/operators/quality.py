@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
+from ..config import materialize
 from ..functions.cells import is_missing
 from ..functions.money import percent_text, ratio_half_away
 from ..functions.paths import folder_month, folder_year, landing_order
@@ -132,19 +133,37 @@ def _count_part(cells: DataFrame, flag: Column) -> DataFrame:
     )
 
 
-def _first_ids(cells: DataFrame, flag: Column, n: int = 3) -> DataFrame:
-    """Typed order ids of the first ``n`` flagged rows in landing order (a bounded top-k)."""
-    ordered = cells.filter(F.coalesce(flag, F.lit(False))).select(landing_key(cells).alias("ord"), F.col("OrderID").alias("id"))
-    return ordered.orderBy("ord").limit(n).select(
+def _samples(rows: DataFrame, n: int = 3) -> DataFrame:
+    """The first ``n`` rows of a table with ``ord`` and ``id`` (a bounded top-k)."""
+    return rows.orderBy("ord").limit(n).select(
         F.lit(None).cast(LongType()).alias("count"), "ord", "id", F.lit(None).cast(StringType()).alias("value")
     )
 
 
+def _flagged(cells: DataFrame, flag: Column) -> DataFrame:
+    """Landing position and typed order id of the flagged rows."""
+    return cells.filter(F.coalesce(flag, F.lit(False))).select(landing_key(cells).alias("ord"), F.col("OrderID").alias("id"))
+
+
+def _first_ids(cells: DataFrame, flag: Column) -> DataFrame:
+    """Typed order ids of the first flagged rows in landing order."""
+    return _samples(_flagged(cells, flag))
+
+
 def _distinct_values(cells: DataFrame, flag: Column, column: str) -> DataFrame:
-    """Distinct raw values of flagged rows with their first landing position; missing cells as one null."""
+    """Distinct raw values of flagged rows with their rows and first landing position; missing cells as one null."""
     value = F.when(~missing(column), F.col(f"raw_{column}"))
-    grouped = cells.filter(F.coalesce(flag, F.lit(False))).groupBy(value.alias("value")).agg(F.min(landing_key(cells)).alias("ord"))
-    return grouped.select(F.lit(None).cast(LongType()).alias("count"), "ord", F.lit(None).cast(IntegerType()).alias("id"), "value")
+    grouped = cells.filter(F.coalesce(flag, F.lit(False))).groupBy(value.alias("value")).agg(
+        F.count(F.lit(1)).alias("count"), F.min(landing_key(cells)).alias("ord")
+    )
+    return grouped.select("count", "ord", F.lit(None).cast(IntegerType()).alias("id"), "value")
+
+
+def _id_issue(cells: DataFrame, flag: Column, check: str, column: str) -> DataFrame:
+    """Count and first order ids of the flagged rows, which are kept so that the feed is read once."""
+    flagged = materialize(_flagged(cells, flag))
+    count = _count_from(flagged.agg(F.count(F.lit(1)).alias("n")), "n", cells)
+    return _issue(count.unionByName(_samples(flagged)), check, column, "HIGH", "ids")
 
 
 def check_nulls(cells: DataFrame, columns: tuple[str, ...] = ORDER_COLUMNS) -> DataFrame:
@@ -163,28 +182,22 @@ def check_nulls(cells: DataFrame, columns: tuple[str, ...] = ORDER_COLUMNS) -> D
 
 def check_quantity(cells: DataFrame) -> DataFrame:
     """INVALID_QUANTITY with the first three offending order ids."""
-    flag = bad_quantity()
-    return _issue(_count_part(cells, flag).unionByName(_first_ids(cells, flag)), "INVALID_QUANTITY", "Quantity", "HIGH", "ids")
+    return _id_issue(cells, bad_quantity(), "INVALID_QUANTITY", "Quantity")
 
 
 def check_price(cells: DataFrame) -> DataFrame:
     """INVALID_UNIT_PRICE with the first three offending order ids."""
-    flag = bad_price()
-    return _issue(_count_part(cells, flag).unionByName(_first_ids(cells, flag)), "INVALID_UNIT_PRICE", "UnitPrice", "HIGH", "ids")
+    return _id_issue(cells, bad_price(), "INVALID_UNIT_PRICE", "UnitPrice")
 
 
 def check_region(cells: DataFrame) -> DataFrame:
     """INVALID_REGION with the distinct raw values found, in order of first appearance."""
-    flag = bad_region()
-    parts = _count_part(cells, flag).unionByName(_distinct_values(cells, flag, "Region"))
-    return _issue(parts, "INVALID_REGION", "Region", "MEDIUM", "values")
+    return _issue(_distinct_values(cells, bad_region(), "Region"), "INVALID_REGION", "Region", "MEDIUM", "values")
 
 
 def check_products(cells: DataFrame) -> DataFrame:
     """UNKNOWN_PRODUCT with the distinct raw values found, in order of first appearance."""
-    flag = bad_product()
-    parts = _count_part(cells, flag).unionByName(_distinct_values(cells, flag, "Product"))
-    return _issue(parts, "UNKNOWN_PRODUCT", "Product", "MEDIUM", "values")
+    return _issue(_distinct_values(cells, bad_product(), "Product"), "UNKNOWN_PRODUCT", "Product", "MEDIUM", "values")
 
 
 def check_dates(cells: DataFrame) -> DataFrame:
@@ -212,18 +225,16 @@ def order_id_groups(cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def _repeated_ids(cells: DataFrame) -> DataFrame:
+    """Order ids of two or more rows: their rows, first landing position and id."""
+    return order_id_groups(cells).filter(F.col("n") >= 2).select("n", F.col("first").alias("ord"), F.col("OrderID").alias("id"))
+
+
 def check_duplicates(cells: DataFrame) -> DataFrame:
     """DUPLICATE_ORDER_ID: all rows of repeated ids, with the first three distinct ids."""
-    groups = order_id_groups(cells).filter(F.col("n") >= 2)
-    count = groups.agg(F.sum("n").cast("bigint").alias("count")).select(
-        "count",
-        F.lit(None).cast(_ord_type(cells)).alias("ord"),
-        F.lit(None).cast(IntegerType()).alias("id"),
-        F.lit(None).cast(StringType()).alias("value"),
-    )
-    samples = groups.select(F.lit(None).cast(LongType()).alias("count"), F.col("first").alias("ord"), F.col("OrderID").alias("id"), F.lit(None).cast(StringType()).alias("value"))
-    samples = samples.orderBy("ord").limit(3)
-    return _issue(count.unionByName(samples), "DUPLICATE_ORDER_ID", "OrderID", "HIGH", "ids")
+    repeated = materialize(_repeated_ids(cells))
+    count = _count_from(repeated.agg(F.sum("n").alias("n")), "n", cells)
+    return _issue(count.unionByName(_samples(repeated)), "DUPLICATE_ORDER_ID", "OrderID", "HIGH", "ids")
 
 
 def missing_columns(present: list[str], expected: tuple[str, ...] = ORDER_COLUMNS) -> list[str]:
@@ -355,15 +366,11 @@ def _count_from(totals: DataFrame, column: str, cells: DataFrame) -> DataFrame:
 
 def audit_totals(cells: DataFrame, present: list[str]) -> tuple[DataFrame, DataFrame]:
     """Row-level check counts (one pass) and order-id totals (one grouping), each one materialised row."""
-    from ..config import materialize
-
     row_counts = cells.agg(
         *[_count_if(missing(c)).cast("bigint").alias(f"null_{c}") for c in ORDER_COLUMNS if c in present],
         _count_if(bad_quantity()).cast("bigint").alias("INVALID_QUANTITY"),
         _count_if(bad_price()).cast("bigint").alias("INVALID_UNIT_PRICE"),
-        _count_if(bad_region()).cast("bigint").alias("INVALID_REGION"),
         _count_if(bad_date()).cast("bigint").alias("INVALID_DATE"),
-        _count_if(bad_product()).cast("bigint").alias("UNKNOWN_PRODUCT"),
         _count_if(non_positive_revenue()).cast("bigint").alias("NON_POSITIVE_REVENUE"),
     )
     groups = order_id_groups(cells)
@@ -407,21 +414,14 @@ def audit_issues(cells: DataFrame, present: list[str], totals: tuple[DataFrame,
         parts.append(_issue(_count_from(row_counts, "INVALID_UNIT_PRICE", cells).unionByName(_first_ids(cells, bad_price())),
                             "INVALID_UNIT_PRICE", "UnitPrice", "HIGH", "ids"))
     if have("Region"):
-        parts.append(_issue(_count_from(row_counts, "INVALID_REGION", cells).unionByName(_distinct_values(cells, bad_region(), "Region")),
-                            "INVALID_REGION", "Region", "MEDIUM", "values"))
+        parts.append(check_region(cells))
     if have("OrderID"):
-        groups = order_id_groups(cells).filter(F.col("n") >= 2)
-        samples = groups.select(
-            F.lit(None).cast(LongType()).alias("count"), F.col("first").alias("ord"), F.col("OrderID").alias("id"),
-            F.lit(None).cast(StringType()).alias("value"),
-        ).orderBy("ord").limit(3)
-        parts.append(_issue(_count_from(id_totals, "DUPLICATE_ORDER_ID", cells).unionByName(samples),
+        parts.append(_issue(_count_from(id_totals, "DUPLICATE_ORDER_ID", cells).unionByName(_samples(_repeated_ids(cells))),
                             "DUPLICATE_ORDER_ID", "OrderID", "HIGH", "ids"))
     if have("OrderDate"):
         parts.append(_issue(_count_from(row_counts, "INVALID_DATE", cells), "INVALID_DATE", "OrderDate", "HIGH", None))
     if have("Product"):
-        parts.append(_issue(_count_from(row_counts, "UNKNOWN_PRODUCT", cells).unionByName(_distinct_values(cells, bad_product(), "Product")),
-                            "UNKNOWN_PRODUCT", "Product", "MEDIUM", "values"))
+        parts.append(check_products(cells))
     if have("Quantity", "UnitPrice"):
         parts.append(_issue(_count_from(row_counts, "NON_POSITIVE_REVENUE", cells), "NON_POSITIVE_REVENUE", "Revenue", "HIGH", None))
     out = parts[0]
@@ -468,14 +468,14 @@ def quality_audit(cells: DataFrame, present: list[str], dataset: str, run_ts: dt
 
 def invalid_value_counts(cells: DataFrame) -> DataFrame:
     """Each raw Region and Product value failing its domain check, with rows and first landing position."""
-    def per_column(column: str, flag: Column) -> DataFrame:
+    def failing(column: str, flag: Column) -> Column:
         value = F.when(~missing(column), F.col(f"raw_{column}"))
-        grouped = cells.filter(flag).groupBy(value.alias("value")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows"), F.min(landing_order()).alias("first")
-        )
-        return grouped.select(
-            F.lit(column).alias("column"), "value", "rows",
-            F.col("first.f").alias("first_source_file"), F.col("first.l").alias("first_line_no"),
-        )
+        return F.when(flag, F.struct(F.lit(column).alias("column"), value.alias("value")))
 
-    return per_column("Region", bad_region()).unionByName(per_column("Product", bad_product()))
+    found = F.array_compact(F.array(failing("Region", bad_region()), failing("Product", bad_product())))
+    grouped = cells.select(landing_order().alias("place"), F.explode(found).alias("cell")).groupBy("cell.column", "cell.value").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.min("place").alias("first")
+    )
+    return grouped.select(
+        "column", "value", "rows", F.col("first.f").alias("first_source_file"), F.col("first.l").alias("first_line_no")
+    )

@@ -48,7 +48,8 @@ def copy_to_parquet(lines: DataFrame, lake: LakeLayout) -> None:
         }
     )
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", *COPY_PARTITIONS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(*COPY_PARTITIONS)

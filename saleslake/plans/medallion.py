@@ -8,59 +8,63 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import materialize
 from ..operators import cleaning, metrics
 from ..sources import feed, layers
 from ..sources.layers import GOLD_PARTITIONS, LakeLayout
 
 
 def lazy_silver(rows: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Silver computed straight from landed rows, without writing any layer."""
+    """Silver computed straight from landed rows, without writing any layer.
+
+    Copies of a landed line are equal in every column and silver keeps one row per
+    order, so they need no step of their own.
+    """
     ts = run_ts or cleaning.run_timestamp()
-    return cleaning.silver_rows(cleaning.bronze_rows(feed.typed_rows(rows), ts))
+    return cleaning.silver_rows(cleaning.bronze_rows(feed.typed_latest_rows(rows), ts))
 
 
-def write_bronze(spark: SparkSession, rows: DataFrame, lake: LakeLayout, run_ts: dt.datetime | None = None) -> None:
+def write_bronze(
+    spark: SparkSession, rows: DataFrame, lake: LakeLayout, run_ts: dt.datetime | None = None, fmt: str = "parquet"
+) -> None:
     """Validate current rows, write bronze by order year/month and the quarantine table.
 
     Invalid rows never reach bronze; bronze's earlier content and schema are replaced.
+    Rows are told apart before copies are removed, so each write moves only its own
+    rows and columns.
     """
     ts = run_ts or cleaning.run_timestamp()
-    # Both writes read the typed current rows; keep them (spilling to disk)
-    # for the second write instead of scanning and de-duplicating the feed twice.
-    typed = feed.typed_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        layers.write_partitioned(layers.bronze_storage(cleaning.bronze_rows(typed, ts)), lake.bronze, layers.BRONZE_PARTITIONS)
-        layers.write_snapshot(cleaning.quarantine_rows(typed), lake.quarantine)
-    finally:
-        typed.unpersist()
-
-
-def write_silver(spark: SparkSession, lake: LakeLayout) -> None:
-    """Build silver from stored bronze and write it with its two summaries."""
+    typed = feed.typed_latest_rows(rows)
+    bronze = cleaning.bronze_rows(feed.distinct_lines(cleaning.valid_rows(typed)), ts)
+    layers.write_partitioned(layers.bronze_storage(bronze), lake.bronze, layers.BRONZE_PARTITIONS, fmt)
+    layers.write_snapshot(feed.distinct_lines(cleaning.quarantine_rows(typed)), lake.quarantine, fmt)
+
+
+def write_silver(spark: SparkSession, lake: LakeLayout) -> DataFrame:
+    """Build silver from stored bronze and write it with its two summaries; return its sales totals."""
     silver = cleaning.silver_rows(layers.read_bronze(spark, lake))
     layers.write_partitioned(layers.silver_storage(silver), lake.silver, layers.SILVER_PARTITIONS)
-    stored = layers.read_silver(spark, lake)
-    layers.write_snapshot(metrics.product_summary(stored), lake.product_summary)
-    layers.write_snapshot(metrics.region_summary(stored), lake.region_summary)
+    totals = materialize(metrics.sales_totals(layers.read_silver(spark, lake)))
+    layers.write_snapshot(metrics.product_summary(totals), lake.product_summary)
+    layers.write_snapshot(metrics.region_summary(totals), lake.region_summary)
+    return totals
 
 
-def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
-    """The three gold tables computed from silver."""
+def gold_tables(totals: DataFrame) -> dict[str, DataFrame]:
+    """The three gold tables computed from silver's sales totals."""
     return {
-        "region_kpi": metrics.region_kpi(silver),
-        "top5_products": metrics.top_products(silver, 5),
-        "store_performance": metrics.store_performance(silver),
+        "region_kpi": metrics.region_kpi(totals),
+        "top5_products": metrics.top_products(totals, 5),
+        "store_performance": metrics.store_performance(totals),
     }
 
 
-def write_gold(spark: SparkSession, lake: LakeLayout) -> DataFrame:
-    """Build and write the gold tables from stored silver; return rows written per table."""
-    silver = layers.read_silver(spark, lake)
-    for name, df in gold_tables(silver).items():
+def write_gold(spark: SparkSession, lake: LakeLayout, totals: DataFrame) -> DataFrame:
+    """Build and write the gold tables from silver's sales totals; return rows written per table."""
+    for name, df in gold_tables(totals).items():
         by = GOLD_PARTITIONS[name]
         if by:
             layers.write_partitioned(df, lake.gold(name), by)
@@ -75,8 +79,7 @@ def build_all(spark: SparkSession, tables_dir: str, lake: LakeLayout | None = No
     lake = lake or LakeLayout.for_session(spark)
     rows = feed.read_table(spark, tables_dir, "order_rows")
     write_bronze(spark, rows, lake)
-    write_silver(spark, lake)
-    write_gold(spark, lake)
+    write_gold(spark, lake, write_silver(spark, lake))
     return lake
 
 
@@ -104,7 +107,8 @@ def valid_order_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_invalid_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the quarantine table of invalid current rows and return it as stored."""
     lake = LakeLayout.for_run(spark)
-    layers.write_snapshot(cleaning.quarantine_rows(feed.typed_rows(_rows(spark, tables_dir))), lake.quarantine)
+    invalid = cleaning.quarantine_rows(feed.typed_latest_rows(_rows(spark, tables_dir)))
+    layers.write_snapshot(feed.distinct_lines(invalid), lake.quarantine)
     return spark.read.parquet(lake.quarantine)
 
 
@@ -127,8 +131,7 @@ def build_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full load through gold; one row per gold table with the rows written."""
     lake = LakeLayout.for_run(spark)
     write_bronze(spark, _rows(spark, tables_dir), lake)
-    write_silver(spark, lake)
-    return write_gold(spark, lake)
+    return write_gold(spark, lake, write_silver(spark, lake))
 
 
 def product_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

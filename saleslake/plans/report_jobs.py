@@ -20,24 +20,28 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return medallion.lazy_silver(feed.read_table(spark, tables_dir, "order_rows"))
 
 
+def _totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.sales_totals(_silver(spark, tables_dir))
+
+
 def grand_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grand totals over the region KPIs."""
-    return metrics.grand_totals(metrics.region_kpi(_silver(spark, tables_dir)))
+    return metrics.grand_totals(metrics.region_kpi(_totals(spark, tables_dir)))
 
 
 def top_store_per_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region, its highest-revenue store."""
-    return reports.top_store_per_region(metrics.store_performance(_silver(spark, tables_dir)))
+    return reports.top_store_per_region(metrics.store_performance(_totals(spark, tables_dir)))
 
 
 def store_revenue_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each store's share of its region's revenue and its rank in the region."""
-    return reports.store_revenue_share(metrics.store_performance(_silver(spark, tables_dir)))
+    return reports.store_revenue_share(metrics.store_performance(_totals(spark, tables_dir)))
 
 
 def product_revenue_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's share and running share of total revenue."""
-    return reports.product_revenue_share(metrics.product_summary(_silver(spark, tables_dir)))
+    return reports.product_revenue_share(metrics.product_summary(_totals(spark, tables_dir)))
 
 
 def monthly_region_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,36 +59,42 @@ def store_region_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.store_region_conflicts(_silver(spark, tables_dir))
 
 
-def full_load_layers(spark: SparkSession, tables_dir: str) -> tuple[LakeLayout, dict[str, DataFrame]]:
-    """Run a full load and return every layer of it, read back where it is stored."""
+def feed_counts(rows: DataFrame) -> DataFrame:
+    """Current rows of the feed, and how many are valid and invalid, as ``layer`` and ``rows`` from one pass."""
+    judged = feed.typed_latest_rows(rows).select(*feed.ROW_KEY, cleaning.is_valid().alias("valid"))
+    counts = feed.distinct_lines(judged).agg(
+        F.count(F.lit(1)).alias("raw"), F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("invalid")
+    )
+    return counts.unpivot([], ["raw", "valid", "invalid"], "layer", "rows")
+
+
+def full_load_layers(spark: SparkSession, tables_dir: str) -> tuple[LakeLayout, DataFrame, dict[str, DataFrame]]:
+    """Run a full load; return its lake, the counts of the feed's rows and every stored layer."""
     lake = medallion.build_all(spark, tables_dir, LakeLayout.for_run(spark))
-    typed = feed.typed_rows(feed.read_table(spark, tables_dir, "order_rows"))
+    counts = feed_counts(feed.read_table(spark, tables_dir, "order_rows"))
     tables = {
-        "raw": typed,
-        "valid": cleaning.valid_rows(typed),
-        "invalid": cleaning.invalid_rows(typed),
         "bronze": layers.read_bronze(spark, lake),
         "silver": layers.read_silver(spark, lake),
     }
     for name in metrics.GOLD_TABLES:
         tables[name] = layers.read_gold(spark, lake, name)
-    return lake, tables
+    return lake, counts, tables
 
 
 def layer_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of every layer of one full load."""
-    _, tables = full_load_layers(spark, tables_dir)
-    return metrics.layer_counts(tables)
+    _, counts, tables = full_load_layers(spark, tables_dir)
+    return counts.unionByName(metrics.layer_counts(tables))
 
 
 def revenue_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check that counts and totals agree across bronze, silver and gold."""
-    lake, tables = full_load_layers(spark, tables_dir)
+    lake, counts, tables = full_load_layers(spark, tables_dir)
     product = layers.read_product_summary(spark, lake)
-    return reconcile(tables, product)
+    return reconcile(counts, tables, product)
 
 
-def reconcile(tables: dict[str, DataFrame], product: DataFrame) -> DataFrame:
+def reconcile(counts: DataFrame, tables: dict[str, DataFrame], product: DataFrame) -> DataFrame:
     """One row per consistency check with expected and actual values and an ``ok`` flag.
 
     Each side is a one-row aggregate; they are stacked with ``unionByName`` and
@@ -98,9 +108,7 @@ def reconcile(tables: dict[str, DataFrame], product: DataFrame) -> DataFrame:
     kpi = tables["region_kpi"]
     stores = tables["store_performance"]
     measures = [
-        total("raw", tables["raw"], F.count(F.lit(1))),
-        total("valid", tables["valid"], F.count(F.lit(1))),
-        total("invalid", tables["invalid"], F.count(F.lit(1))),
+        counts.select(F.col("layer").alias("m"), F.col("rows").cast("double").alias("v")),
         total("bronze", tables["bronze"], F.count(F.lit(1))),
         total("silver", tables["silver"], F.count(F.lit(1))),
         total("silver_ids", tables["silver"], F.count_distinct("OrderID")),

@@ -31,32 +31,47 @@ def latest_deliveries(rows: DataFrame, file_col: str = "source_file") -> DataFra
     return rows.groupBy(file_col).agg(F.max("delivered_at").alias("delivered_at"))
 
 
-def landing_rank(file_rank: str = "_file_rank", line_no: str = "line_no") -> Column:
-    """Fixed-width landing-order key of a current row: its file's rank, then its line.
+def landing_rank(tie_rank: str = "_tie_rank", line_no: str = "line_no") -> Column:
+    """Fixed-width landing-order key of a current row: landing time, rank among files of that time, line.
 
-    Current rows hold one delivery per file, so ranking files by (delivered_at,
-    source_file) and appending the line number gives landing order.  Being a
-    plain decimal rather than a struct with text, ``min`` and ``min_by`` over
-    it run as hash aggregates.
+    Current rows hold one delivery per file, so this gives landing order.  Being a
+    plain decimal rather than a struct with text, ``min`` and ``min_by`` over it
+    run as hash aggregates.  It leaves seven digits to the rank and fourteen to the line.
     """
-    return F.col(file_rank).cast("decimal(18,0)") * F.lit("1" + "0" * 20).cast("decimal(21,0)") + F.col(line_no).cast("decimal(20,0)")
+    def shifted(value: Column, digits: int) -> Column:
+        return value.cast("decimal(17,0)") * F.lit("1" + "0" * digits).cast(f"decimal({digits + 1},0)")
 
+    key = shifted(F.unix_micros("delivered_at"), 21) + shifted(F.col(tie_rank), 14) + F.col(line_no).cast("decimal(20,0)")
+    return key.cast("decimal(38,0)")
 
-def current_rows(rows: DataFrame, file_col: str = "source_file") -> DataFrame:
-    """Rows of each file's latest delivery, each landed line once, with their ``landing_rank``.
+
+def latest_rows(rows: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """Rows of each file's latest delivery with their ``landing_rank``; a landed line can still repeat.
 
     The per-file maximum is a map-side combined aggregate; the join with it
-    broadcasts when the number of files is proven small.  Copies are then
-    removed on the row key: rows are hash-partitioned on it first, since
-    copies are rare and a map-side partial step would not shrink the data,
-    and the key spreads a hot file evenly over the cluster by line number.
+    broadcasts when the number of files is proven small.
+    """
+    same_time = Window.partitionBy("delivered_at").orderBy(file_col)
+    latest = latest_deliveries(rows, file_col).withColumn("_tie_rank", F.row_number().over(same_time))
+    kept = join_small(rows, latest, [file_col, "delivered_at"], how="inner")
+    return kept.withColumn("landing_rank", landing_rank()).drop("_tie_rank")
+
+
+def distinct_lines(rows: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """Each landed line once.
+
+    Rows are hash-partitioned on the row key first, since copies are rare and a
+    map-side partial step would not shrink the data; the key spreads a hot file
+    evenly over the cluster by line number.  Filter and project before this step,
+    so that only the rows and columns in use are moved.
     """
-    latest = latest_deliveries(rows, file_col)
-    ranked = latest.withColumn("_file_rank", F.row_number().over(Window.orderBy("delivered_at", file_col)))
-    kept = join_small(rows, ranked, [file_col, "delivered_at"], how="inner")
     key = [file_col, "line_no", "delivered_at"]
-    deduped = kept.repartition(*key).dropDuplicates(key)
-    return deduped.withColumn("landing_rank", landing_rank()).drop("_file_rank")
+    return rows.repartition(*key).dropDuplicates(key)
+
+
+def current_rows(rows: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """Rows of each file's latest delivery, each landed line once, with their ``landing_rank``."""
+    return distinct_lines(latest_rows(rows, file_col), file_col)
 
 
 def with_typed_cells(rows: DataFrame) -> DataFrame:
@@ -76,6 +91,11 @@ def with_typed_cells(rows: DataFrame) -> DataFrame:
     return raw.withColumns(typed)
 
 
+def typed_latest_rows(rows: DataFrame) -> DataFrame:
+    """Typed rows of each file's latest delivery, for uses that filter before they remove copies or need not remove them."""
+    return with_typed_cells(latest_rows(rows))
+
+
 def typed_rows(rows: DataFrame) -> DataFrame:
     """Current rows with the seven order columns typed and the raw cells kept alongside."""
     return with_typed_cells(current_rows(rows))

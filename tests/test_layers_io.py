@@ -77,10 +77,10 @@ def test_plans_stay_in_the_jvm_and_use_top_k(spark, lake_dir):
     silver = medallion.lazy_silver(spark.read.parquet(os.path.join(data_dir(SCALE), "order_rows.parquet")))
     from saleslake.operators import metrics, reports
 
-    top = metrics.top_products(silver)
+    top = metrics.top_products(metrics.sales_totals(silver))
     plan = _plan(top)
     assert "TakeOrderedAndProject" in plan
-    for df in (top, reports.store_revenue_share(metrics.store_performance(silver)), quality_jobs.check_region_job(spark, data_dir(SCALE))):
+    for df in (top, reports.store_revenue_share(metrics.store_performance(metrics.sales_totals(silver))), quality_jobs.check_region_job(spark, data_dir(SCALE))):
         p = _plan(df)
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
