@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the feed, manifest and run reports."""
 
-from ..sources.feed_sql import TYPED_ROWS_CTE
+from ..sources.feed_sql import BRONZE_RULE, TYPED_ROWS_CTE
 
 _CELLS = ("OrderID", "OrderDate", "Region", "StoreID", "Product", "Quantity", "UnitPrice")
 
@@ -124,3 +124,26 @@ SELECT file_path, delivered_at, count(started_at) AS tries,
 FROM j GROUP BY file_path, delivered_at
 HAVING count(*) FILTER (WHERE status = 'Succeeded') = 0
 """
+
+
+ORDER_HISTORY_SQL = "WITH " + TYPED_ROWS_CTE.replace("FROM cur", "FROM (SELECT DISTINCT ON (source_file, line_no, delivered_at) * FROM order_rows)") + f""",
+deliveries AS (
+  SELECT source_file, delivered_at, lead(delivered_at) OVER (PARTITION BY source_file ORDER BY delivered_at) AS superseded_at
+  FROM (SELECT DISTINCT source_file, delivered_at FROM order_rows)
+)
+SELECT OrderID, OrderDate, Region, StoreID, Product, Quantity, UnitPrice, source_file, line_no, delivered_at,
+  row_number() OVER (PARTITION BY OrderID ORDER BY delivered_at, source_file, line_no) AS version, superseded_at
+FROM typed JOIN deliveries USING (source_file, delivered_at)
+WHERE {BRONZE_RULE}
+"""
+
+CHECKSUM_MISMATCHES_SQL = """
+WITH f AS (SELECT *, octet_length(encode(content)) AS landed_size, md5(content) AS landed_checksum FROM raw_files),
+p AS (
+  SELECT *, CASE WHEN content IS NULL THEN 'MISSING' WHEN sent_size <> landed_size THEN 'SIZE'
+    WHEN lower(sent_checksum) <> landed_checksum THEN 'CHECKSUM' END AS problem
+  FROM f
+)
+SELECT file_id, file_path, delivered_at, sent_size, landed_size, sent_checksum, landed_checksum, problem
+FROM p WHERE problem IS NOT NULL
+"""

@@ -1,4 +1,4 @@
-"""Entry points over the partner feed: parsing, copy to Parquet and type inference."""
+"""CSV feeds: partner-feed parsing, Parquet copies and type inference, loads of CSV folders, silver of both feeds."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.paths import folder_month, folder_year, period_path
+from ..operators import cleaning
+from ..operators.joins import join_small
 from ..schemas import TYPED_ORDER_SCHEMA
-from ..sources import csv_text, feed
+from ..sources import csv_files, csv_text, feed, layers
 from ..sources.layers import LakeLayout
+from . import medallion
 
 # Columns of the Parquet copy, plus its partition folders (period and file name).
 COPY_SCHEMA = StructType(
@@ -85,3 +88,44 @@ def copy_period_to_parquet_job(spark: SparkSession, tables_dir: str) -> DataFram
     files = lines.select("source_file").distinct()
     stored = read_copies(spark, lake).join(files, "source_file", "left_semi")
     return stored.select(*COPY_SCHEMA.fieldNames())
+
+
+def load_csv_files(
+    spark: SparkSession, root: str, lake: LakeLayout, deliveries: DataFrame | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Load the CSV files under ``<root>/raw/sales/year=/month=`` into bronze and return it as stored.
+
+    ``deliveries`` (``source_file``, ``delivered_at``) says when files landed; a file that
+    it does not name landed when it was last modified.  Invalid lines go to the
+    quarantine table with their text cells.  ``fmt`` is the format of both tables.
+    """
+    lines = csv_files.landed_lines(spark, root)
+    landed_at = F.col("modified_at")
+    if deliveries is not None:
+        lines = join_small(lines, feed.latest_deliveries(deliveries), ["source_file"], how="left")
+        landed_at = F.coalesce("delivered_at", landed_at)
+    medallion.write_bronze(spark, csv_text.order_cells(lines.withColumn("delivered_at", landed_at)), lake, fmt=fmt)
+    return layers.read_bronze(spark, lake, fmt)
+
+
+def write_silver_of_both_feeds(spark: SparkSession, lines: DataFrame, lake: LakeLayout) -> DataFrame:
+    """Build silver from stored bronze and the Parquet copies of partner files; return it as stored.
+
+    Both feeds follow the same rules: valid rows only, and per order id the first row
+    in landing order, the main feed's if both landed alike.
+    """
+    copies = join_small(read_copies(spark, lake).select(*COPY_SCHEMA.fieldNames()), feed.latest_deliveries(lines), ["source_file"])
+    partner = cleaning.silver_shape(cleaning.bronze_rows(copies, cleaning.run_timestamp()))
+    main = cleaning.silver_shape(layers.read_bronze(spark, lake))
+    both = main.withColumn("feed", F.lit(1)).unionByName(partner.withColumn("feed", F.lit(2)))
+    silver = cleaning.dedup_keep_first(both, ["OrderID"], [*cleaning.SILVER_ORDER, "feed"])
+    layers.write_partitioned(layers.silver_storage(silver), lake.silver, layers.SILVER_PARTITIONS)
+    return layers.read_silver(spark, lake)
+
+
+def partner_feed_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver over the main feed and the partner feed."""
+    lake = LakeLayout.for_run(spark, "both_feeds")
+    medallion.write_bronze(spark, feed.read_table(spark, tables_dir, "order_rows"), lake)
+    copy_to_parquet(_lines(spark, tables_dir), lake)
+    return write_silver_of_both_feeds(spark, _lines(spark, tables_dir), lake)

@@ -7,6 +7,8 @@ and prunes every column the report does not use.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,3 +158,12 @@ def store_daily_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_reasons_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid current rows per file and failing column."""
     return cleaning.quarantine_reasons_by_file(feed.typed_rows(feed.read_table(spark, tables_dir, "order_rows")))
+
+
+def restated_revenue_job(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Monthly regional revenue as it stood at ``as_of`` and as it stands today."""
+    rows = feed.read_table(spark, tables_dir, "order_rows")
+    landed_then = rows.filter(F.col("delivered_at") <= F.lit(as_of))
+    return reports.restated_revenue(medallion.lazy_silver(landed_then), medallion.lazy_silver(rows))

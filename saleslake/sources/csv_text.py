@@ -103,6 +103,13 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_cells(lines: DataFrame) -> DataFrame:
+    """Data lines as rows of the main feed: text cells bound by position, with file, line and landing time."""
+    cleaned = data_lines(lines.withColumn("line", clean_line(F.col("line"))))
+    texts = [_field(F.col("fields"), F.lit(i + 1)).alias(c) for i, c in enumerate(ORDER_COLUMNS)]
+    return cleaned.select(*texts, "source_file", "line_no", "delivered_at")
+
+
 def lines_by_header(lines: DataFrame) -> DataFrame:
     """Data lines with fields matched to the order columns by header name, ignoring case.
 

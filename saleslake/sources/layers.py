@@ -27,7 +27,6 @@ from __future__ import annotations
 
 import re
 import uuid
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -213,8 +212,8 @@ def read_layer(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     return spark.read.format(fmt).schema(schema).load(path)
 
 
-def read_bronze(spark: SparkSession, lake: LakeLayout) -> DataFrame:
-    return read_layer(spark, lake.bronze, BRONZE_STORAGE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames())
+def read_bronze(spark: SparkSession, lake: LakeLayout, fmt: str = "parquet") -> DataFrame:
+    return read_layer(spark, lake.bronze, BRONZE_STORAGE_SCHEMA, fmt).select(*BRONZE_SCHEMA.fieldNames())
 
 
 def bronze_of_sources(spark: SparkSession, lake: LakeLayout, sources: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from saleslake import config
+from saleslake.sources.layers import LakeLayout
 
-FEED_TABLES = ("order_rows", "csv_lines", "landing_files", "pipeline_runs")
+FEED_TABLES = ("order_rows", "csv_lines", "landing_files", "pipeline_runs", "raw_files")
 
 
 def data_dir(scale: str) -> str:
@@ -53,6 +54,12 @@ def lake_dir(spark):
     spark.conf.set(config.LAKE_ROOT_CONF, old)
 
 
+def run_lake(lake_dir: str) -> LakeLayout:
+    """The lake of the only run under a lake root."""
+    (run,) = os.listdir(os.path.join(lake_dir, "runs"))
+    return LakeLayout(os.path.join(lake_dir, "runs", run))
+
+
 def duck(scale: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per landed table of the given scale."""
     con = duckdb.connect()

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from saleslake.operators import metrics_sql
 from saleslake.plans import medallion, quality_jobs, report_jobs
 from saleslake.sources import feed_sql, layers
-from saleslake.sources.layers import LakeLayout
 
 from .compare import assert_same_rows, duck_rows, spark_rows
-from .conftest import data_dir, duck
+from .conftest import data_dir, duck, run_lake
 
 SCALE = "sf0.01"
 
@@ -34,7 +33,7 @@ def test_register_gold_tables_survives_reregistering(spark, lake_dir):
     first = {r["table_name"]: r["rows"] for r in medallion.register_gold_tables_job(spark, data_dir(SCALE)).collect()}
     expected = dict(duck_rows(duck(SCALE), metrics_sql.BUILD_GOLD_SQL))
     assert first == expected
-    lake = LakeLayout(lake_dir)
+    lake = run_lake(lake_dir)
     again = {r["table_name"]: r["rows"] for r in medallion.register_gold_tables(spark, lake).collect()}
     assert again == expected
     assert os.path.isdir(lake.gold("store_performance"))
@@ -51,13 +50,13 @@ def test_period_slice_reads_only_its_partition(spark, lake_dir):
     sql = feed_sql.BUILD_SILVER_SQL + " WHERE year = '2025' AND month = '03'"
     assert_same_rows(spark_rows(df, cols), duck_rows(duck(SCALE), sql, cols))
     assert dict(df.dtypes)["month"] == "string"
-    none = medallion.period_slice(spark, LakeLayout(lake_dir), "1999", "01")
+    none = medallion.period_slice(spark, run_lake(lake_dir), "1999", "01")
     assert none.count() == 0
 
 
 def test_quality_report_saved_as_json(spark, lake_dir):
     row = quality_jobs.quality_audit_job(spark, data_dir(SCALE)).collect()[0]
-    lake = LakeLayout(lake_dir)
+    lake = run_lake(lake_dir)
     files = [f for f in os.listdir(lake.quality) if f.endswith(".json")]
     assert files
     saved = spark.read.json(lake.quality).collect()
@@ -67,7 +66,7 @@ def test_quality_report_saved_as_json(spark, lake_dir):
 
 def test_quarantine_is_written_and_complements_bronze(spark, lake_dir):
     bronze = medallion.build_bronze_job(spark, data_dir(SCALE))
-    quarantine = spark.read.parquet(LakeLayout(lake_dir).quarantine)
+    quarantine = spark.read.parquet(run_lake(lake_dir).quarantine)
     raw = duck(SCALE).execute("WITH " + feed_sql.TYPED_ROWS_CTE + " SELECT count(*) FROM typed").fetchall()[0][0]
     assert bronze.count() + quarantine.count() == raw
     assert quarantine.filter(F.size("reasons") == 0).count() == 0
