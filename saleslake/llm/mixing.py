@@ -163,7 +163,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies
     """
     joined, copies = _with_copies(docs, source_cuts(docs, weights, most_copies, seed), seed)
     repeats = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
-    return joined.select(*[docs[c] for c in docs.columns], repeats.alias("_copy")).select(docs.columns)
+    copy = max(docs.columns, key=len) + "_copy"  # longer than every column, so none has this name
+    return joined.select(*[docs[c] for c in docs.columns], repeats.alias(copy)).drop(copy)
 
 
 def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 0) -> DataFrame:

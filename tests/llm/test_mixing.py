@@ -60,4 +60,6 @@ def test_plan_meets_the_targets(spark):
 def test_columns_stay_and_empty_table(spark):
     docs = spark.createDataFrame(made_up_documents(30), SCHEMA)
     assert mix_sources(docs).columns == docs.columns
+    clashing = docs.withColumnsRenamed({"target": "_copy", "whole": "cut"})
+    assert mix_sources(clashing).count() == mix_sources(docs).count()
     assert mix_sources(docs.limit(0)).collect() == [] == mixing_plan(docs.limit(0)).collect()
