@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..config import materialize
 from ..operators import cleaning, metrics
 from ..sources import feed, layers
+from ..sources.deliveries import without_undone
 from ..sources.layers import GOLD_PARTITIONS, LakeLayout
 
 
@@ -37,7 +38,7 @@ def write_bronze(
     rows and columns.
     """
     ts = run_ts or cleaning.run_timestamp()
-    typed = feed.typed_latest_rows(rows)
+    typed = feed.typed_latest_rows(without_undone(spark, lake, rows))
     bronze = cleaning.bronze_rows(feed.distinct_lines(cleaning.valid_rows(typed)), ts)
     layers.write_partitioned(layers.bronze_storage(bronze), lake.bronze, layers.BRONZE_PARTITIONS, fmt)
     layers.write_snapshot(feed.distinct_lines(cleaning.quarantine_rows(typed)), lake.quarantine, fmt)
@@ -47,6 +48,11 @@ def write_silver(spark: SparkSession, lake: LakeLayout) -> DataFrame:
     """Build silver from stored bronze and write it with its two summaries; return its sales totals."""
     silver = cleaning.silver_rows(layers.read_bronze(spark, lake))
     layers.write_partitioned(layers.silver_storage(silver), lake.silver, layers.SILVER_PARTITIONS)
+    return write_summaries(spark, lake)
+
+
+def write_summaries(spark: SparkSession, lake: LakeLayout) -> DataFrame:
+    """Write the two summaries of stored silver; return its sales totals."""
     totals = materialize(metrics.sales_totals(layers.read_silver(spark, lake)))
     layers.write_snapshot(metrics.product_summary(totals), lake.product_summary)
     layers.write_snapshot(metrics.region_summary(totals), lake.region_summary)
