@@ -26,6 +26,19 @@ def land(spark, folder: str, name: str, rows: list[tuple]) -> None:
     spark.createDataFrame(rows, ORDER_ROWS_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, name))
 
 
+def test_micro_batches_are_bounded(spark, lake_dir, monkeypatch):
+    """Files beyond the size of a batch wait for the next one, and none is left out."""
+    folder, lake = os.path.join(lake_dir, "landing"), LakeLayout(os.path.join(lake_dir, "lake"))
+    for day in (1, 2):
+        land(spark, folder, str(day), [order(str(day), "2025-01-02", "1.00", 2, dt.datetime(2025, 2, day), f"{FILE}{day}")])
+    sizes = []
+    merge_bronze = merge.merge_bronze
+    monkeypatch.setattr(ingest, "BATCH_BYTES", 100)
+    monkeypatch.setattr(merge, "merge_bronze", lambda s, to, rows, at: (sizes.append(rows.count()), merge_bronze(s, to, rows, at)))
+    assert ingest.stream_bronze_ingest(spark, folder + "/*", lake).count() == 2
+    assert sizes == [1, 1]
+
+
 @pytest.mark.parametrize("stop_after", ["bronze", "silver"])
 def test_region_kpi_after_a_stopped_redelivery(spark, lake_dir, monkeypatch, stop_after):
     """The re-delivery drops order 2 and moves order 1 to another month."""
