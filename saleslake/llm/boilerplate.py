@@ -2,8 +2,9 @@
 
 For every site, the pages that contain a line are divided by the pages of the
 site; lines above a given share are boilerplate (menus, slogans, notices) and are
-taken out of the texts.  Pages with the same text count as one page, so a text
-that a site publishes many times over does not become boilerplate itself.
+taken out of the texts.  Near copies count as one page, so a text that a site
+publishes many times over, with a few words changed, does not become boilerplate
+itself.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.llm.near_duplicates import near_duplicate_groups
 from saleslake.llm.staging import stage
 
 MAX_SHARE = 0.02
@@ -23,6 +25,13 @@ def _line_keys(lines: Column) -> Column:
     return F.transform(lines, lambda line: F.when(bare(line) != "", F.xxhash64(bare(line))))
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """Documents that have near copies: ``doc_id`` and the ``original`` that stands for all of them."""
+    groups = near_duplicate_groups(docs).where("doc_id != component_id")
+    copies = groups.select("doc_id", F.col("component_id").alias("original"))
+    return stage(copies.unionByName(copies.select(F.col("original").alias("doc_id"), "original")).distinct(), "copies")
+
+
 def boilerplate_lines(
     docs: DataFrame, site: str = "source", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
 ) -> DataFrame:
@@ -31,11 +40,15 @@ def boilerplate_lines(
     A line is boilerplate if it is on at least ``min_pages`` pages and on more than
     ``max_share`` of the site's pages.  A site therefore has fewer such lines than
     its pages have lines on average, divided by ``max_share``.  Null is a site too.
+
+    Documents that ``near_duplicate_groups`` puts together are one page.  That also
+    holds for pages with hardly any text besides their boilerplate.
     """
     lines = F.array_compact(F.array_distinct(_line_keys(F.split("text", "\n"))))
-    pages = docs.where(F.col("text").isNotNull()).select(
-        F.col(site).alias("site"), F.xxhash64("text", F.length("text")).alias("page"), lines.alias("lines")
+    texts = docs.where(F.col("text").isNotNull()).select(
+        F.col("doc_id").cast("long"), F.col(site).alias("site"), F.xxhash64("text", F.length("text")).alias("digest"), lines.alias("lines")
     )
+    pages = texts.join(_copies(docs), "doc_id", "left").select("site", F.coalesce("original", "digest").alias("page"), "lines")
     totals = pages.groupBy("site").agg(F.count_distinct("page").alias("site_pages"))
     counts = (
         pages.select("site", "page", F.explode("lines").alias("line")).distinct()

@@ -39,5 +39,21 @@ def test_lines_equal_brute_force(spark):
     assert got == sorted((r[0], e or "", e is None, None if e is None else len(e)) for r, e in zip(rows, expected))
 
 
+def test_near_copies_are_one_page(spark):
+    rng = random.Random(4)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    article = [words(40) for _ in range(5)]
+    menu = " ".join(words(60))
+    texts = []
+    for _ in range(40):
+        copy = [list(line) for line in article]
+        copy[rng.randrange(5)][rng.randrange(40)] = "changed"
+        texts.append("\n".join(" ".join(line) for line in copy))
+    pages = [" ".join(words(80)) for _ in range(60)]
+    rows = [(i, t, "a", 0, "x", 1) for i, t in enumerate(texts + [f"{menu}\n{p}" for p in pages])]
+    found = {r.doc_id: r.text for r in drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [found[i] for i in range(100)] == texts + pages
+
+
 def test_empty_table(spark):
     assert drop_boilerplate_lines(spark.createDataFrame([], SCHEMA)).collect() == []
