@@ -48,12 +48,13 @@ NO_TEXT_WORDS = frozenset(
 
 @dataclass
 class Element:
-    """An element of a page: ``parts`` holds its texts and elements in order."""
+    """An element of a page: ``parts`` holds its texts and elements in order, ``wraps`` tells if main text is among them."""
 
     tag: str
     start: int
     attributes: str = ""
     end: int = 0
+    wraps: bool = False
     parts: list[str | Element] = field(default_factory=list)
 
     def inside(self) -> Iterator[Element]:
@@ -96,6 +97,11 @@ def parse(page: str) -> Element:
                 break
         element = Element(tag, found.start(), found[3], at)
         opened[-1].parts.append(element)
+        if tag in ("main", "article") and not _no_main_text(element, False):
+            for around in reversed(opened):
+                if around.wraps:
+                    break
+                around.wraps = True
         if tag in RAW:
             finish = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             element.parts.append(page[at : finish.start() if finish else len(page)])
@@ -110,10 +116,13 @@ def parse(page: str) -> Element:
 def _no_main_text(element: Element, in_article: bool) -> bool:
     if element.tag in NO_TEXT or element.tag == "header" and not in_article:
         return True
-    if not element.attributes or element.tag in ("html", "body", "main", "article") and "comment" not in element.attributes:
+    if not element.attributes or element.wraps or element.tag in ("html", "body", "main"):
+        return False
+    if element.tag == "article" and "comment" not in element.attributes:
         return False
     named = " ".join(m[2] or m[3] or m[4] or "" for m in NAMES.finditer(element.attributes))
-    return not NO_TEXT_WORDS.isdisjoint(re.split(r"[^a-z]+", named.lower()))
+    words = set(re.split(r"[^a-z]+", named.lower()))
+    return not NO_TEXT_WORDS.isdisjoint(words - {"header"} if in_article else words)
 
 
 def main_elements(root: Element) -> list[Element]:

@@ -29,6 +29,14 @@ def test_unfinished_and_plain_pages():
     assert main_text("<p>" + "long " * 100_000).count("long") == 100_000
 
 
+def test_names_of_wrappers_and_headings():
+    story = "<article><div class='article-header'><h1>Title</h1></div><p>Story</p></article>"
+    comments = "<div id=comments><article class=comment-body>First!</article></div>"
+    for wrapper in ("<div class='content-sidebar-wrap'><main>", "<div class=has-sidebar>", "<body class='comments-open'>"):
+        assert main_text(f"{wrapper}{story}{comments}") == "Title\nStory"
+    assert main_text("<body class='comments-open'><p>Story</p><div class=sidebar>Links</div>") == "Story"
+
+
 def test_templates_are_removed_per_host(spark):
     shared = "<div class=box><p>Read our guide</p></div>"
     rows = [(i, f"https://a.example/{i}", page(f"{shared}<p>Text {i}</p><p>common</p>" if i % 3 else f"{shared}<p>Text {i}</p>"), "t", 1) for i in range(12)]
