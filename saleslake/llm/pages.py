@@ -126,16 +126,17 @@ def _no_main_text(element: Element, in_article: bool) -> bool:
 
 
 def main_elements(root: Element) -> list[Element]:
-    """The page's articles, else its main element, else the whole page."""
-    found: dict[str, list[Element]] = {"article": [], "main": []}
+    """The page's main elements and the articles outside them, or the whole page if it has no main element with text."""
+    found: list[Element] = []
     waiting = [root]
     while waiting:
         element = waiting.pop()
-        if element.tag in found:
-            found[element.tag].append(element)
-        if element.tag != "article":
+        if element.tag in ("main", "article"):
+            found.append(element)
+        else:
             waiting += [p for p in reversed(element.parts) if isinstance(p, Element) and not _no_main_text(p, False)]
-    return found["article"] or found["main"][:1] or [root]
+    has_text = lambda e: any(isinstance(p, str) and p.strip() for x in (e, *e.inside()) for p in x.parts)
+    return found if any(e.tag == "main" and has_text(e) for e in found) else [root]
 
 
 def _subtree(page: str, element: Element) -> int:
@@ -143,21 +144,26 @@ def _subtree(page: str, element: Element) -> int:
 
 
 def page_subtrees(page: str) -> tuple[int, list[int]]:
-    """A key of the page's main content, and the hashes of its distinct block elements."""
+    """A key of the page's main text, and the hashes of its distinct block elements."""
     root = parse(page)
-    key = xxhash.xxh3_64_intdigest("".join(page[e.start : e.end] for e in main_elements(root))) - (1 << 63)
+    key = xxhash.xxh3_64_intdigest(_text(page, root)) - (1 << 63)
     kept_whole = ("html", "body", "main", "article")
     return key, sorted({_subtree(page, e) for e in root.inside() if e.tag in BLOCKS and e.tag not in kept_whole})
 
 
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """Blocks of main text, one per line, without the subtrees of the site's template."""
+    return _text(page, parse(page), template)
+
+
+def _text(page: str, root: Element, template: frozenset[int] = frozenset()) -> str:
     blocks: list[list[str]] = [[]]
 
     def add(element: Element, in_article: bool) -> None:
         waiting: list[tuple[str | Element | None, bool]] = [(element, in_article)]
         while waiting:
             part, in_article = waiting.pop()
+            inside = in_article or isinstance(part, Element) and part.tag in ("main", "article")
             if part is None:
                 blocks.append([])
             elif isinstance(part, str):
@@ -166,9 +172,8 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
                 blocks[-1].append(" ")
             elif part is element or not (_no_main_text(part, in_article) or part.tag in BLOCKS and template and _subtree(page, part) in template):
                 edge = [(None, in_article)] if part.tag in BLOCKS else [(" ", in_article)] if part.tag in ("td", "th") else []
-                waiting += [*edge, *((p, in_article) for p in reversed(part.parts)), *edge]
+                waiting += [*edge, *((p, inside) for p in reversed(part.parts)), *edge]
 
-    root = parse(page)
     for element in main_elements(root):
         blocks.append([])
         add(element, element is not root)

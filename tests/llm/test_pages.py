@@ -37,6 +37,14 @@ def test_names_of_wrappers_and_headings():
     assert main_text("<body class='comments-open'><p>Story</p><div class=sidebar>Links</div>") == "Story"
 
 
+def test_text_outside_articles():
+    teasers = "<article>Teaser 1</article><article>Teaser 2</article>"
+    assert main_text(f"<nav>Menu</nav><main><div>Story</div>{teasers}</main><div>Imprint</div>") == "Story\nTeaser 1\nTeaser 2"
+    assert main_text("<nav>Menu</nav><p>Introduction</p><article>Story</article>") == "Introduction\nStory"
+    assert main_text("<main>One</main><div>Links</div><main>Two</main>") == "One\nTwo"
+    assert main_text("<main></main><div>Story</div>") == "Story"
+
+
 def test_templates_are_removed_per_host(spark):
     shared = "<div class=box><p>Read our guide</p></div>"
     rows = [(i, f"https://a.example/{i}", page(f"{shared}<p>Text {i}</p><p>common</p>" if i % 3 else f"{shared}<p>Text {i}</p>"), "t", 1) for i in range(12)]
