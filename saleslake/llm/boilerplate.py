@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.llm.near_duplicates import near_duplicate_groups
+from saleslake.llm.near_duplicates import near_copies
 from saleslake.llm.staging import stage
 
 MAX_SHARE = 0.02
@@ -25,13 +25,6 @@ def _line_keys(lines: Column) -> Column:
     return F.transform(lines, lambda line: F.when(bare(line) != "", F.xxhash64(bare(line))))
 
 
-def _copies(docs: DataFrame) -> DataFrame:
-    """Documents that have near copies: ``doc_id`` and the ``original`` that stands for all of them."""
-    groups = near_duplicate_groups(docs).where("doc_id != component_id")
-    copies = groups.select("doc_id", F.col("component_id").alias("original"))
-    return stage(copies.unionByName(copies.select(F.col("original").alias("doc_id"), "original")).distinct(), "copies")
-
-
 def boilerplate_lines(
     docs: DataFrame, site: str = "source", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
 ) -> DataFrame:
@@ -48,7 +41,7 @@ def boilerplate_lines(
     texts = docs.where(F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long"), F.col(site).alias("site"), F.xxhash64("text", F.length("text")).alias("digest"), lines.alias("lines")
     )
-    pages = texts.join(_copies(docs), "doc_id", "left").select("site", F.coalesce("original", "digest").alias("page"), "lines")
+    pages = texts.join(near_copies(docs), "doc_id", "left").select("site", F.coalesce("original", "digest").alias("page"), "lines")
     totals = pages.groupBy("site").agg(F.count_distinct("page").alias("site_pages"))
     counts = (
         pages.select("site", "page", F.explode("lines").alias("line")).distinct()

@@ -1,9 +1,9 @@
 """Main text of web pages, without what a site repeats on many of them.
 
 Pages are cut into elements, and every element's subtree is hashed.  Spark counts on
-how many pages of a host each subtree occurs; those on at least half of them are the
-site's template and are removed, together with elements that are no main text by
-their tag or class.
+how many pages of a host each subtree occurs; those on at least one in twenty are part
+of the site's template and are removed, together with elements that are no main text
+by their tag or class.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.llm.near_duplicates import near_copies
 from saleslake.llm.staging import stage
 
-TEMPLATE_SHARE = 0.5
+TEMPLATE_SHARE = 0.05  # low, as a site can have many sections with templates of their own
 MIN_PAGES = 5
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
@@ -143,12 +144,11 @@ def _subtree(page: str, element: Element) -> int:
     return xxhash.xxh3_64_intdigest(" ".join(page[element.start : element.end].split())) - (1 << 63)
 
 
-def page_subtrees(page: str) -> tuple[int, list[int]]:
-    """A key of the page's main text, and the hashes of its distinct block elements."""
+def page_subtrees(page: str) -> tuple[str, list[int]]:
+    """The page's main text, and the hashes of its distinct block elements."""
     root = parse(page)
-    key = xxhash.xxh3_64_intdigest(_text(page, root)) - (1 << 63)
     kept_whole = ("html", "body", "main", "article")
-    return key, sorted({_subtree(page, e) for e in root.inside() if e.tag in BLOCKS and e.tag not in kept_whole})
+    return _text(page, root), sorted({_subtree(page, e) for e in root.inside() if e.tag in BLOCKS and e.tag not in kept_whole})
 
 
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
@@ -188,19 +188,21 @@ def _host(url: Column) -> Column:
 def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per host with a template: ``host`` and the hashes of the subtrees on at least ``share`` of its pages.
 
-    Pages with the same main content count as one, so that a text published under many
-    addresses is no template.  A host has at most as many template subtrees as its
+    Pages whose main texts are near copies count as one, so that a text published under
+    many addresses is no template.  A host has at most as many template subtrees as its
     pages have on average, divided by ``share``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [page_subtrees(page.as_py() or "") for page in batch.column(1)]
-            keys, subtrees = pa.array([k for k, _ in found], pa.int64()), pa.array([s for _, s in found], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), keys, subtrees], ["host", "content", "subtrees"])
-
-    parsed = pages.select(_host(F.col("url")).alias("host"), F.col("html").cast("string"))
-    parsed = stage(parsed.mapInArrow(run, "host string, content long, subtrees array<long>"), "subtrees")
+            found = [page_subtrees(page.as_py() or "") for page in batch.column(2)]
+            texts, subtrees = pa.array([t for t, _ in found], pa.string()), pa.array([s for _, s in found], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts, subtrees], ["doc_id", "host", "text", "subtrees"])
+
+    parsed = pages.select(F.col("page_id").cast("long"), _host(F.col("url")).alias("host"), F.col("html").cast("string"))
+    parsed = stage(parsed.mapInArrow(run, "doc_id long, host string, text string, subtrees array<long>"), "subtrees")
+    content = F.coalesce("original", F.xxhash64("text")).alias("content")
+    parsed = parsed.join(near_copies(parsed), "doc_id", "left").select("host", content, "subtrees")
     totals = parsed.groupBy("host").agg(F.count_distinct("content").alias("pages")).where(F.col("pages") >= min_pages)
     counts = (
         parsed.select("host", "content", F.explode("subtrees").alias("subtree")).distinct()

@@ -59,3 +59,13 @@ def test_templates_are_removed_per_host(spark):
     assert found[42].n_chars == len(found[42].text)
     assert extract_main_text(pages).count() == len(rows)
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_notices_of_a_section_and_near_copies(spark):
+    words = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    notice = "<div><p>Members read more</p></div>"
+    rows = [(i, f"https://a.example/{i}", page(f"<p>{words(i, 30)}</p>{notice if i % 5 < 2 else ''}"), "t", 1) for i in range(40)]
+    copies = [(100 + i, f"https://a.example/{100 + i}", page(f"<p>{words(100, 60)}</p><p>Copy {i}</p>"), "t", 1) for i in range(20)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows + copies, SCHEMA)).collect()}
+    assert all("Members" not in text for text in found.values())
+    assert all(words(100, 60) in found[100 + i] for i in range(20))
