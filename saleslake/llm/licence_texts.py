@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 _MIT_BODY = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -89,3 +91,13 @@ LICENCE_TEXTS: list[tuple[str, str]] = [
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
 ]
+
+
+def whole_licences() -> list[tuple[str, str]]:
+    """Long licences from the package's files, each with and without what follows its terms."""
+    found = []
+    for file in sorted(resources.files("saleslake.llm").joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        found += [(name, text)] + ([(name, terms), (name, terms + end)] if end else [])
+    return found

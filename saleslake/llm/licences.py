@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.llm.licence_texts import LICENCE_TEXTS
+from saleslake.llm.licence_texts import LICENCE_TEXTS, whole_licences
 
 # Spellings that mean the same in a licence; the second is used.
 SPELLINGS = [
@@ -44,13 +44,13 @@ def _digest(canonical: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(canonical, r"\s+", " ")), 256)
 
 
-def known_licences(spark: SparkSession, texts: Iterable[tuple[str, str]] = LICENCE_TEXTS) -> DataFrame:
-    """Digest of every known text, with its licence."""
-    known = spark.createDataFrame(list(texts), "licence string, text string")
+def known_licences(spark: SparkSession, texts: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+    """Digest of every known text, with its licence; by default of all texts in ``licence_texts``."""
+    known = spark.createDataFrame([*LICENCE_TEXTS, *whole_licences()] if texts is None else list(texts), "licence string, text string")
     return known.select(_digest(canonical_lines(F.col("text"))).alias("digest"), "licence").distinct()
 
 
-def scan_licences(docs: DataFrame, texts: Iterable[tuple[str, str]] = LICENCE_TEXTS) -> DataFrame:
+def scan_licences(docs: DataFrame, texts: Iterable[tuple[str, str]] | None = None) -> DataFrame:
     """Per document: ``doc_id``, ``text_digest``, its ``licence`` and the licences its lines name.
 
     ``licence`` is set if the entire text is a known licence or notice.  ``line_licences``

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import textwrap
 
-from saleslake.llm.licence_texts import LICENCE_TEXTS
+from saleslake.llm.licence_texts import LICENCE_TEXTS, whole_licences
 from saleslake.llm.licences import scan_licences
 
 SCHEMA = "doc_id long, text string, licence string, digest int"
@@ -30,5 +30,13 @@ def test_changed_texts_are_found(spark):
     assert all(by_id[i].licence is None and by_id[i].line_licences == [] for i in (901, 902, 903, 904))
 
 
+def test_whole_licences_are_found(spark):
+    texts = whole_licences()
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= {name for name, _ in texts}
+    rows = [(i, "\n".join(f" * {line}" for line in text.splitlines()), "x", 1) for i, (_, text) in enumerate(texts)]
+    found = {r.doc_id: r.licence for r in scan_licences(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(texts)}
+
+
 def test_empty_table(spark):
     assert scan_licences(spark.createDataFrame([], SCHEMA)).collect() == []
