@@ -28,8 +28,14 @@ SPELLINGS = [
     ("&", " and "),
 ]
 
+# Words after "copyright" in running text, where a line may begin with it.
+RUNNING_TEXT = (
+    r"holders?|owners?|ownership|notices?|licen[sc]es?|laws?|lines?|disclaimers?|interests?|statements?|doctrines|treaty|permission|patents?|"
+    r"and|or|on|of|in|if|is|are|also|those|like|resulting|the\s+(?:software|library|program|work)"
+)
+
 # A line that says who holds the copyright, or that all rights are reserved.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\s*(?:\(c\)|©|[0-9<\[])|(?:\(c\)|©)\s*(?:copyright|[0-9])|all rights reserved)[^\n]*$"
+COPYRIGHT_LINE = rf"(?m)^[^\p{{L}}\p{{N}}\n(©]*(?:copyright\b(?![^\p{{L}}\p{{N}}\n]*(?:$|(?:{RUNNING_TEXT})\b))|(?:\(c\)|©)\s*(?:copyright|[0-9])|all rights reserved)[^\n]*$"
 
 
 def canonical_lines(text: Column) -> Column:

@@ -38,5 +38,14 @@ def test_whole_licences_are_found(spark):
     assert found == {i: name for i, (name, _) in enumerate(texts)}
 
 
+def test_copyright_lines_without_a_year(spark):
+    holders = ["Copyright The Kubernetes Authors.", "Copyright Joyent, Inc. and other Node contributors.", "# COPYRIGHT: Someone", "Copyright 2020 Someone"]
+    texts = [(name, f"{holder}\n{text}") for name, text in LICENCE_TEXTS for holder in holders]
+    texts += [(name, textwrap.fill(text, width, break_long_words=False)) for name, text in LICENCE_TEXTS for width in range(20, 120, 3)]
+    rows = [(i, text, "x", 1) for i, (_, text) in enumerate(texts)]
+    found = {r.doc_id: r.licence for r in scan_licences(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(texts)}
+
+
 def test_empty_table(spark):
     assert scan_licences(spark.createDataFrame([], SCHEMA)).collect() == []
