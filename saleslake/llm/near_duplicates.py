@@ -27,6 +27,7 @@ from saleslake.llm.components import connected_components
 from saleslake.llm.staging import stage
 
 SKETCH_SIZE = 64
+LEAST_PERCENT = 70  # below it, similar documents often share less than half of their sketches and would be missed
 FREQUENT_VALUES = 100_000  # most frequent sketch values whose counts are sent to the executors (1.6 MB)
 BLOCK_ROWS = 256  # documents of one bucket that meet as a block
 COLUMNS_AT_ONCE = 8192
@@ -252,8 +253,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     A text that is null or has no words is linked with nothing.  Rows that repeat an
     id belong to the same document.  A row without an id has no component and is
-    kept.  An empty table gives an empty result.
+    kept.  An empty table gives an empty result.  A ``percent`` below ``LEAST_PERCENT``
+    is refused.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent must be at least {LEAST_PERCENT}, not {percent}")
     all_docs = stage(sketches(docs, shingle_words), "sketches")
     distinct = stage(
         all_docs.where("n_shingles > 0 and doc_id is not null")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from saleslake.llm import near_duplicates
 from saleslake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
@@ -79,3 +81,8 @@ def test_dropping_keeps_one_document_and_all_columns(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_low_similarities_are_refused():
+    with pytest.raises(ValueError, match="at least 70"):
+        near_duplicates.near_duplicate_groups(None, percent=50)
