@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import materialize
 from ..operators import cleaning, metrics
-from ..sources import feed, layers
+from ..sources import feed, layers, swaps
 from ..sources.deliveries import without_undone
 from ..sources.layers import GOLD_PARTITIONS, LakeLayout
 
@@ -38,6 +38,7 @@ def write_bronze(
     rows and columns.
     """
     ts = run_ts or cleaning.run_timestamp()
+    swaps.abandon_swaps(spark, lake.bronze)
     typed = feed.typed_latest_rows(without_undone(spark, lake, rows))
     bronze = cleaning.bronze_rows(feed.distinct_lines(cleaning.valid_rows(typed)), ts)
     layers.write_partitioned(layers.bronze_storage(bronze), lake.bronze, layers.BRONZE_PARTITIONS, fmt)
@@ -46,6 +47,7 @@ def write_bronze(
 
 def write_silver(spark: SparkSession, lake: LakeLayout) -> DataFrame:
     """Build silver from stored bronze and write it with its two summaries; return its sales totals."""
+    swaps.abandon_swaps(spark, lake.silver)
     silver = cleaning.silver_rows(layers.read_bronze(spark, lake))
     layers.write_partitioned(layers.silver_storage(silver), lake.silver, layers.SILVER_PARTITIONS)
     return write_summaries(spark, lake)

@@ -43,6 +43,7 @@ from ..schemas import (
     STORE_PERFORMANCE_SCHEMA,
     TOP_PRODUCTS_SCHEMA,
 )
+from .storage import exists
 
 PERIOD_COLUMNS = ("year", "month")
 BRONZE_PARTITIONS = ("year", "month", "source_bucket")
@@ -162,10 +163,14 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def replace_partitions(df: DataFrame, path: str, by: tuple[str, ...] = PERIOD_COLUMNS, fmt: str = "parquet") -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay."""
+    """Overwrite only the partitions present in ``df``, in files of even size; other partitions stay."""
+    overwrite_partitions(df.hint("rebalance", *by), path, by, fmt)
+
+
+def overwrite_partitions(df: DataFrame, path: str, by: tuple[str, ...], fmt: str = "parquet") -> None:
+    """Overwrite only the partitions present in ``df``, with a file from each task that holds rows of them."""
     (
-        df.hint("rebalance", *by)
-        .write.format(fmt)
+        df.write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
@@ -176,6 +181,7 @@ def replace_partitions(df: DataFrame, path: str, by: tuple[str, ...] = PERIOD_CO
 def clear_partitions(spark: SparkSession, path: str, schema: StructType, by: tuple[str, ...], values: list[tuple[str, ...]]) -> None:
     """Empty the given partitions of a stored table, for partitions left without rows.
 
+    Fewer values than partition columns stand for all partitions that start with them.
     Runs a static-partition ``INSERT OVERWRITE`` from an empty source through
     a temporary unmanaged catalog table; dropping that table keeps the files.
     """
@@ -188,23 +194,24 @@ def clear_partitions(spark: SparkSession, path: str, schema: StructType, by: tup
     spark.sql(
         f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({', '.join(by)}) LOCATION '{path}'"
     )
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    session_mode = spark.conf.get(mode)
     try:
-        spark.createDataFrame([], StructType(data_cols)).createOrReplaceTempView(empty)
+        spark.conf.set(mode, "static")  # empties all partitions that a statement names only in part
+        spark.createDataFrame([], schema).createOrReplaceTempView(empty)
         for vals in values:
-            spec = ", ".join(f"{c} = '{v}'" for c, v in zip(by, vals))
-            cols = ", ".join(f"`{f.name}`" for f in data_cols)
+            spec = ", ".join([*(f"{c} = '{v}'" for c, v in zip(by, vals)), *by[len(vals) :]])
+            cols = ", ".join(f"`{c}`" for c in [*(f.name for f in data_cols), *by[len(vals) :]])
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {cols} FROM {empty}")
     finally:
+        spark.conf.set(mode, session_mode)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.dropTempView(empty)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a stored table exists at ``path``."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    return exists(spark, path)
 
 
 def read_layer(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
