@@ -7,6 +7,8 @@ how Spark splits an aggregate into partial and final steps.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,6 +66,45 @@ def mean_half_away(total: Column, count: Column, digits: int = 2) -> Column:
     return ratio_half_away(total, count, digits)
 
 
+def exact_sums(c: Column | str, name: str) -> list[Column]:
+    """Sums of positive values of any size as ``<name>_whole``, ``<name>_fraction`` and ``<name>_large``.
+
+    Whole parts, fractions to 18 digits, and values of more than 25 digits, which are
+    summed as doubles, are kept apart, so that nothing is rounded early and nothing
+    overflows.  :func:`summed_again` adds up partial sums; :func:`total_money` and
+    :func:`mean_money` round them once.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    exact = c.try_cast("decimal(38,18)")
+    whole = F.coalesce(F.floor(exact).cast("decimal(25,0)"), c.try_cast("decimal(25,0)"))
+    fraction = (exact - F.floor(exact)).cast("decimal(19,18)")
+    parts = {"whole": whole, "fraction": fraction, "large": F.when(whole.isNull(), c)}
+    return [F.sum(part).alias(f"{name}_{kind}") for kind, part in parts.items()]
+
+
+def summed_again(name: str) -> list[Column]:
+    """The sums of :func:`exact_sums` over several groups."""
+    return [F.sum(f"{name}_{kind}").alias(f"{name}_{kind}") for kind in ("whole", "fraction", "large")]
+
+
+def mean_money(name: str, count: Column) -> Column:
+    """Mean of exactly summed values, rounded half away from zero to cents once, as a double.
+
+    Sums of more than 18 digits have no cents as doubles and are divided as such.
+    """
+    whole, large = F.coalesce(f"{name}_whole", F.lit(0)), F.col(f"{name}_large")
+    small = F.when(large.isNull(), whole.try_cast("long"))
+    rest = (small % count).cast("decimal(12,0)") + F.coalesce(f"{name}_fraction", F.lit(0)).cast("decimal(31,18)")
+    cents = F.call_function("div", rest * F.lit(200) + count.cast("decimal(12,0)"), count.cast("decimal(12,0)") * F.lit(2))
+    mean = F.call_function("div", small, count).cast("decimal(19,0)") + cents.cast("decimal(17,0)") * F.lit(Decimal("0.01"))
+    return F.coalesce(mean.cast("double"), (whole.cast("double") + F.coalesce(large, F.lit(0.0))) / count)
+
+
+def total_money(name: str) -> Column:
+    """Exactly summed values rounded half away from zero to cents once, as a double."""
+    return mean_money(name, F.lit(1).cast("long"))
+
+
 def percent_text(score: Column) -> Column:
     """A two-decimal percentage as its shortest text with at least one fraction digit, plus '%'.
 

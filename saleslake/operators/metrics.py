@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import mean_half_away, money, price, round_money
+from ..functions.money import exact_sums, mean_money, money, price, summed_again, total_money
 
 # Gold table names, as stored and registered in the catalog.
 GOLD_TABLES = ("region_kpi", "top5_products", "store_performance")
@@ -24,10 +24,10 @@ def sales_totals(silver: DataFrame) -> DataFrame:
     silver serves all of them.
     """
     return silver.groupBy("StoreID", "Region", "Product").agg(
-        F.sum(money("Revenue")).alias("revenue"),
+        *exact_sums("Revenue", "revenue"),
         F.count(F.lit(1)).alias("orders"),
         F.sum("Quantity").alias("units"),
-        F.sum(price("UnitPrice")).alias("prices"),
+        *exact_sums("UnitPrice", "price"),
         F.max("Revenue").alias("largest"),
         F.min("Revenue").alias("smallest"),
     )
@@ -36,14 +36,14 @@ def sales_totals(silver: DataFrame) -> DataFrame:
 def product_summary(totals: DataFrame) -> DataFrame:
     """Per product: revenue, units, orders and the plain mean unit price."""
     agg = totals.groupBy("Product").agg(
-        F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.sum("orders").alias("orders"), F.sum("prices").alias("prices")
+        *summed_again("revenue"), *summed_again("price"), F.sum("units").alias("units"), F.sum("orders").alias("orders")
     )
     return agg.select(
         "Product",
-        round_money(F.col("revenue")).alias("TotalRevenue"),
+        total_money("revenue").alias("TotalRevenue"),
         F.col("units").alias("TotalQuantity"),
         F.col("orders").alias("TotalOrders"),
-        mean_half_away(F.col("prices"), F.col("orders")).alias("AvgUnitPrice"),
+        mean_money("price", F.col("orders")).alias("AvgUnitPrice"),
     )
 
 
@@ -57,33 +57,33 @@ def region_summary(totals: DataFrame) -> DataFrame:
 def region_kpi(totals: DataFrame) -> DataFrame:
     """Gold region KPIs: revenue, orders, units and mean, largest and smallest order value."""
     agg = totals.groupBy("Region").agg(
-        F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.sum("units").alias("units"),
+        *summed_again("revenue"), F.sum("orders").alias("orders"), F.sum("units").alias("units"),
         F.max("largest").alias("largest"), F.min("smallest").alias("smallest"),
     )
     return agg.select(
         "Region",
-        round_money(F.col("revenue")).alias("TotalRevenue"),
+        total_money("revenue").alias("TotalRevenue"),
         F.col("orders").alias("TotalOrders"),
         F.col("units").alias("TotalUnitsSold"),
-        mean_half_away(F.col("revenue"), F.col("orders")).alias("AvgOrderValue"),
-        round_money(money("largest")).alias("MaxOrderValue"),
-        round_money(money("smallest")).alias("MinOrderValue"),
+        mean_money("revenue", F.col("orders")).alias("AvgOrderValue"),
+        F.col("largest").alias("MaxOrderValue"),
+        F.col("smallest").alias("MinOrderValue"),
     )
 
 
 def store_performance(totals: DataFrame) -> DataFrame:
     """Gold store performance per (StoreID, Region); a null store is a group of its own."""
     agg = totals.groupBy("StoreID", "Region").agg(
-        F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.sum("units").alias("units"),
+        *summed_again("revenue"), F.sum("orders").alias("orders"), F.sum("units").alias("units"),
         F.count(F.lit(1)).alias("products"),
     )
     return agg.select(
         "StoreID",
         "Region",
-        round_money(F.col("revenue")).alias("TotalRevenue"),
+        total_money("revenue").alias("TotalRevenue"),
         F.col("orders").alias("TotalOrders"),
         F.col("units").alias("TotalUnitsSold"),
-        mean_half_away(F.col("revenue"), F.col("orders")).alias("AvgOrderValue"),
+        mean_money("revenue", F.col("orders")).alias("AvgOrderValue"),
         F.col("products").alias("UniqueProducts"),
     )
 
