@@ -24,7 +24,7 @@ from ..functions.cells import is_missing
 from ..functions.money import percent_text, ratio_half_away
 from ..functions.paths import folder_month, folder_year, landing_order
 from ..functions.text import is_valid_region
-from ..schemas import ISSUE_SCHEMA, ORDER_COLUMNS, VALID_PRODUCTS
+from ..schemas import ISSUE_SCHEMA, ORDER_COLUMNS, VALID_PRODUCTS, VALID_REGIONS
 
 QTY_MIN, QTY_MAX = 1, 1000
 # The nine audit checks; checks_passed counts those without an issue.
@@ -479,3 +479,23 @@ def invalid_value_counts(cells: DataFrame) -> DataFrame:
     return grouped.select(
         "column", "value", "rows", F.col("first.f").alias("first_source_file"), F.col("first.l").alias("first_line_no")
     )
+
+
+def value_repairs(counts: DataFrame, max_distance: int = 2) -> DataFrame:
+    """The region or catalogue product most likely meant by each failing value.
+
+    ``counts`` comes from :func:`invalid_value_counts`.  ``distance`` is the fewest insertions, deletions and
+    replacements of characters that lead to any known name, ignoring case and outer white space;
+    ``suggestion`` is null if that is above ``max_distance`` or several names are as near.
+    Every value is compared with all names, of which there are few.
+    """
+    plain = lambda c: F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    names = {"Region": VALID_REGIONS, "Product": VALID_PRODUCTS}
+    known = F.create_map(*[x for column, each in names.items() for x in (F.lit(column), F.array(*map(F.lit, each)))])
+    values = counts.where("value is not null").withColumn("plain", plain(F.col("value")))
+    near = values.withColumn("names", F.transform(
+        F.element_at(known, F.col("column")), lambda name: F.struct(F.levenshtein("plain", F.lower(name)).alias("distance"), name.alias("name"))
+    )).withColumn("distance", F.array_min("names")["distance"])
+    nearest = F.filter("names", lambda x: x["distance"] == F.col("distance"))
+    suggestion = F.when((F.col("distance") <= max_distance) & (F.size(nearest) == 1), F.get(nearest, F.lit(0))["name"])
+    return near.select("column", "value", "rows", suggestion.alias("suggestion"), "distance")

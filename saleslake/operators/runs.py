@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.paths import RAW_PREFIX
@@ -65,3 +65,27 @@ def pending_loads(landing_files: DataFrame, runs: DataFrame) -> DataFrame:
         F.max_by(F.when(after, F.col("status")), F.when(after, _latest_first())).alias("last_status"),
     )
     return agg.filter(F.col("_ok") == 0).select("file_path", "delivered_at", "tries", "last_status")
+
+
+def concurrent_runs(runs: DataFrame) -> DataFrame:
+    """Per UTC day on which any run was active: its runs, the most at the same instant, and the first such instant.
+
+    A run is active from its start up to, but not including, its end; one without an end is
+    active to the end of the day of the latest start.  Starts and ends at the same instant are
+    added up before the sweep over a day, so the sweep reads one row for each instant.
+    """
+    latest = F.date_add(F.max("started_at").cast("date"), 1).cast("timestamp").alias("open_end")
+    spans = runs.crossJoin(F.broadcast(runs.agg(latest))).select(  # one row
+        F.col("started_at").alias("start"), F.coalesce("ended_at", "open_end").alias("end")
+    ).where("end > start")
+    days = F.sequence(F.to_date("start"), F.to_date(F.col("end") - F.expr("interval 1 microsecond")))
+    daily = spans.withColumn("day", F.explode(days)).withColumn("start", F.greatest("start", F.col("day").cast("timestamp")))
+    moves = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("more")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("more")))
+    changes = daily.select("day", F.explode(moves).alias("move")).where(F.to_date("move.at") == F.col("day"))
+    instants = changes.groupBy("day", "move.at").agg(F.sum("move.more").alias("more"), F.count_if(F.col("move.more") == 1).alias("started"))
+    active = F.sum("more").over(Window.partitionBy("day").orderBy("at"))
+    return instants.withColumn("active", active).groupBy("day").agg(
+        F.sum("started").alias("runs"),
+        F.max("active").alias("peak_runs"),
+        F.min_by("at", F.struct((-F.col("active")).alias("n"), "at")).alias("peak_at"),
+    )

@@ -92,6 +92,11 @@ def invalid_value_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.invalid_value_counts(_cells(spark, tables_dir))
 
 
+def value_repairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The known region or product nearest to each failing value."""
+    return quality.value_repairs(quality.invalid_value_counts(_cells(spark, tables_dir)))
+
+
 def quality_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit the current rows, save the report as JSON under gold/quality and return it as saved."""
     rows = feed.read_table(spark, tables_dir, "order_rows")

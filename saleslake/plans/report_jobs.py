@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, metrics, reports
+from ..operators import cleaning, metrics, reports, sales_patterns
 from ..sources import feed, layers
 from ..sources.layers import LakeLayout
 from . import medallion
@@ -167,3 +167,28 @@ def restated_revenue_job(
     rows = feed.read_table(spark, tables_dir, "order_rows")
     landed_then = rows.filter(F.col("delivered_at") <= F.lit(as_of))
     return reports.restated_revenue(medallion.lazy_silver(landed_then), medallion.lazy_silver(rows))
+
+
+def store_outage_spells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which a store sold nothing."""
+    return sales_patterns.store_outage_spells(_silver(spark, tables_dir))
+
+
+def price_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when to when each product had which price."""
+    return sales_patterns.price_periods(_silver(spark, tables_dir))
+
+
+def products_bought_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of products that stores often sell on the same day."""
+    return sales_patterns.products_bought_together(_silver(spark, tables_dir))
+
+
+def revenue_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store days whose revenue is far from the store's usual level."""
+    return sales_patterns.revenue_outliers(_silver(spark, tables_dir))
+
+
+def revenue_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue by region, product and month with every subtotal."""
+    return sales_patterns.revenue_cube(_silver(spark, tables_dir))
