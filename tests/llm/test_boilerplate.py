@@ -11,13 +11,21 @@ SCHEMA = "doc_id long, text string, source string, n_chars long, lines string, s
 
 
 def brute_force(rows: list[tuple], max_share: float, min_pages: int) -> list[str | None]:
+    """Plain count for lines of up to three words, which are a page's own if fewer than three pages hold them."""
     pages = defaultdict(set)
     for _, text, source, *_ in rows:
         if text is not None:
             pages[source].add(text)
     bare = lambda line: line.strip(" \t\r")
-    counts = {s: Counter(x for p in texts for x in {bare(x) for x in p.split("\n")}) for s, texts in pages.items()}
-    bad = lambda s, x: bare(x) and counts[s][bare(x)] >= min_pages and counts[s][bare(x)] > max_share * len(pages[s])
+    lines_of = lambda page: {bare(x) for x in page.split("\n")} - {""}
+    counts, totals = {}, {}
+    for site, texts in pages.items():
+        held = Counter(x for p in texts for x in lines_of(p))
+        own = lambda page: sum(len(x) for x in lines_of(page) if held[x] < 3) >= 0.05 * sum(map(len, lines_of(page)))
+        single, others = [p for p in texts if own(p)], [p for p in texts if not own(p)]
+        counts[site] = Counter(x for p in single for x in lines_of(p)) + Counter({x for p in others for x in lines_of(p)})
+        totals[site] = len(single) + bool(others)
+    bad = lambda s, x: counts[s][bare(x)] >= min_pages and counts[s][bare(x)] > max_share * totals[s]
     return [None if t is None else "\n".join(x for x in t.split("\n") if not bad(s, x)) for _, t, s, *_ in rows]
 
 
@@ -55,5 +63,15 @@ def test_near_copies_are_one_page(spark):
     assert [found[i] for i in range(100)] == texts + pages
 
 
+def test_long_menus_go_and_their_pages_stay(spark):
+    rng = random.Random(5)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    menus = {"long": words(200), "lines": "\n".join(words(3) for _ in range(25))}
+    own = {(site, i): words(20) for site in menus for i in range(60)}
+    rows = [(i if site == "long" else 100 + i, f"{menus[site]}\n{text}", site, 0, "x", 1) for (site, i), text in own.items()]
+    found = sorted((r.doc_id, r.text) for r in drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert found == sorted((i if site == "long" else 100 + i, text) for (site, i), text in own.items())
+
+
 def test_empty_table(spark):
     assert drop_boilerplate_lines(spark.createDataFrame([], SCHEMA)).collect() == []
