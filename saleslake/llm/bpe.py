@@ -213,6 +213,8 @@ def with_tokens(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = False)
                     some = ids.slice(begin, 256)
                     added = [some, decode_ids(some, vocabulary)] if decoded else [some]
                     yield pa.RecordBatch.from_arrays([*part.slice(begin, 256).columns, *added], columns)
+        del encoder
+        pa.default_memory_pool().release_unused()  # the worker stays and waits for its next task
 
     added = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *added[: len(names)]]))

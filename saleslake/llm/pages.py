@@ -1,9 +1,9 @@
 """Main text of web pages, without what a site repeats on many of them.
 
 Pages are cut into elements, and every element's subtree is hashed.  Spark counts on
-how many pages of a host each subtree occurs; those on at least one in twenty are part
-of the site's template and are removed, together with elements that are no main text
-by their tag or class.
+how many pages of a host, and of each of its sections, a subtree occurs; those on at
+least half of them are part of the template and are removed, together with elements
+that are no main text by their tag or class.
 """
 
 from __future__ import annotations
@@ -18,11 +18,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.llm.near_duplicates import near_copies
 from saleslake.llm.staging import stage
 
-TEMPLATE_SHARE = 0.05  # low, as a site can have many sections with templates of their own
-MIN_PAGES = 5
+TEMPLATE_SHARE = 0.5
+MIN_PAGES = 10
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
 NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I | re.S)
@@ -36,6 +35,8 @@ BLOCKS = frozenset(
 )
 # An open paragraph or item ends where one of these begins.
 CLOSES = {"p": BLOCKS, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "tr": frozenset(["tr"])}
+# Inside an article, many pages can have one of these in common by chance, such as the heading "References".
+SINGLE = frozenset("h1 h2 h3 h4 h5 h6 li dt dd tr".split())
 SCOPES = frozenset("ul ol dl table article section div main body".split())
 
 # Elements that never belong to the main text, by tag and by the words of their class, id or role.
@@ -151,6 +152,12 @@ def page_subtrees(page: str) -> tuple[str, list[int]]:
     return _text(page, root), sorted({_subtree(page, e) for e in root.inside() if e.tag in BLOCKS and e.tag not in kept_whole})
 
 
+def _in_template(page: str, element: Element, in_article: bool, template: frozenset[int]) -> bool:
+    if not template or element.tag not in BLOCKS or in_article and element.tag in SINGLE:
+        return False
+    return _subtree(page, element) in template
+
+
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """Blocks of main text, one per line, without the subtrees of the site's template."""
     return _text(page, parse(page), template)
@@ -170,7 +177,7 @@ def _text(page: str, root: Element, template: frozenset[int] = frozenset()) -> s
                 blocks[-1].append(part)
             elif part.tag == "br":
                 blocks[-1].append(" ")
-            elif part is element or not (_no_main_text(part, in_article) or part.tag in BLOCKS and template and _subtree(page, part) in template):
+            elif part is element or not (_no_main_text(part, in_article) or _in_template(page, part, in_article, template)):
                 edge = [(None, in_article)] if part.tag in BLOCKS else [(" ", in_article)] if part.tag in ("td", "th") else []
                 waiting += [*edge, *((p, inside) for p in reversed(part.parts)), *edge]
 
@@ -185,30 +192,38 @@ def _host(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(F.lower(url), r"^\s*[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit(""))
 
 
+def _section(url: Column) -> Column:
+    """The host and the first folder of an address, or the host alone."""
+    folder = F.regexp_extract(url, r"^\s*[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*/([^/?#]+)/", 1)
+    return F.when(F.coalesce(folder, F.lit("")) != "", F.concat_ws("/", _host(url), folder)).otherwise(_host(url))
+
+
 def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """Per host with a template: ``host`` and the hashes of the subtrees on at least ``share`` of its pages.
+    """The template of each host and of each section that has one.
 
-    Pages whose main texts are near copies count as one, so that a text published under
-    many addresses is no template.  A host has at most as many template subtrees as its
-    pages have on average, divided by ``share``.
+    Returns ``site``, a host or a host and its first folder, and ``template``, the hashes of the subtrees on
+    at least ``share`` of its pages and on ``min_pages``.  Pages with equal main texts count as one, so
+    that a text published under many addresses is no template.  A site has at most as many
+    template subtrees as its pages have on average, divided by ``share``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [page_subtrees(page.as_py() or "") for page in batch.column(2)]
             texts, subtrees = pa.array([t for t, _ in found], pa.string()), pa.array([s for _, s in found], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts, subtrees], ["doc_id", "host", "text", "subtrees"])
-
-    parsed = pages.select(F.col("page_id").cast("long"), _host(F.col("url")).alias("host"), F.col("html").cast("string"))
-    parsed = stage(parsed.mapInArrow(run, "doc_id long, host string, text string, subtrees array<long>"), "subtrees")
-    content = F.coalesce("original", F.xxhash64("text")).alias("content")
-    parsed = parsed.join(near_copies(parsed), "doc_id", "left").select("host", content, "subtrees")
-    totals = parsed.groupBy("host").agg(F.count_distinct("content").alias("pages")).where(F.col("pages") >= min_pages)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts, subtrees], ["host", "section", "text", "subtrees"])
+
+    url = F.col("url")
+    parsed = pages.select(_host(url).alias("host"), _section(url).alias("section"), F.col("html").cast("string"))
+    parsed = parsed.mapInArrow(run, "host string, section string, text string, subtrees array<long>")
+    parsed = stage(parsed.select(F.array_distinct(F.array("host", "section")).alias("sites"), F.xxhash64("text").alias("content"), "subtrees"), "subtrees")
+    parsed = parsed.select(F.explode("sites").alias("site"), "content", "subtrees")
+    totals = parsed.groupBy("site").agg(F.count_distinct("content").alias("pages")).where(F.col("pages") >= min_pages)
     counts = (
-        parsed.select("host", "content", F.explode("subtrees").alias("subtree")).distinct()
-        .groupBy("host", "subtree").agg(F.count("*").alias("found")).where(F.col("found") >= min_pages)
+        parsed.select("site", "content", F.explode("subtrees").alias("subtree")).distinct()
+        .groupBy("site", "subtree").agg(F.count("*").alias("found")).where(F.col("found") >= min_pages)
     )
-    return counts.join(totals, "host").where(F.col("found") >= F.col("pages") * share).groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    return counts.join(totals, "site").where(F.col("found") >= F.col("pages") * share).groupBy("site").agg(F.collect_list("subtree").alias("template"))
 
 
 def extract_main_text(pages: DataFrame, share: float = TEMPLATE_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -220,12 +235,14 @@ def extract_main_text(pages: DataFrame, share: float = TEMPLATE_SHARE, min_pages
     templates = stage(site_templates(pages, share, min_pages), "templates")
 
     @F.arrow_udf("string")
-    def text(documents: pa.Array, found: pa.Array) -> pa.Array:
-        rows = zip(documents, found)
-        return pa.array([main_text(page.as_py() or "", frozenset(known.as_py() or ())) for page, known in rows], pa.string())
-
-    joined = pages.join(templates, _host(pages["url"]) == templates["host"], "left")
-    texts = joined.select(pages["page_id"], pages["url"], text(pages["html"].cast("string"), templates["template"]).alias("text"))
+    def text(documents: pa.Array, of_host: pa.Array, of_section: pa.Array) -> pa.Array:
+        rows = zip(documents, of_host, of_section)
+        return pa.array([main_text(page.as_py() or "", frozenset((a.as_py() or []) + (b.as_py() or []))) for page, a, b in rows], pa.string())
+
+    of_host, of_section = (templates.select(F.col("site").alias(name), F.col("template").alias(f"of_{name}")) for name in ("host", "section"))
+    joined = pages.join(of_host, _host(pages["url"]) == of_host["host"], "left").join(of_section, _section(pages["url"]) == of_section["section"], "left")
+    found = text(pages["html"].cast("string"), of_host["of_host"], of_section["of_section"])
+    texts = joined.select(pages["page_id"], pages["url"], found.alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

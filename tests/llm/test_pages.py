@@ -52,7 +52,7 @@ def test_templates_are_removed_per_host(spark):
     rows += [(40, None, None, None, None), (41, "no address", "", "t", 1), (42, "https://c.example", page(shared), "t", 1), rows[0]]
     pages = spark.createDataFrame(rows, SCHEMA)
     found = {r.page_id: r for r in extract_main_text(pages, share=0.9).collect()}
-    assert found[4].text == "Text 4\ncommon"
+    assert found[4].text == "Title &amp; more\nText 4\ncommon"
     assert found[20].text == "Title &amp; more\nCopy"
     assert found[42].text == "Title &amp; more\nRead our guide"
     assert found[40].text == found[41].text == "" and found[40].n_chars == 0
@@ -64,8 +64,20 @@ def test_templates_are_removed_per_host(spark):
 def test_notices_of_a_section_and_near_copies(spark):
     words = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
     notice = "<div><p>Members read more</p></div>"
-    rows = [(i, f"https://a.example/{i}", page(f"<p>{words(i, 30)}</p>{notice if i % 5 < 2 else ''}"), "t", 1) for i in range(40)]
+    rows = [
+        (i, f"https://a.example/{'members/' if i % 5 < 2 else ''}{i}", page(f"<p>{words(i, 30)}</p>{notice if i % 5 < 2 else ''}"), "t", 1)
+        for i in range(40)
+    ]
     copies = [(100 + i, f"https://a.example/{100 + i}", page(f"<p>{words(100, 60)}</p><p>Copy {i}</p>"), "t", 1) for i in range(20)]
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows + copies, SCHEMA)).collect()}
     assert all("Members" not in text for text in found.values())
     assert all(words(100, 60) in found[100 + i] for i in range(20))
+
+
+def test_what_some_articles_share_stays(spark):
+    licence = "<p>Released under the MIT License.</p>"
+    end = lambda i: "<h2>References</h2><ul><li>None</li></ul>" if i < 6 else licence if i < 14 else ""
+    rows = [(i, f"https://a.example/news/{i}", page(f"<p>Text {i}</p><h3>More</h3><p>Follow us</p>{end(i)}"), "t", 1) for i in range(100)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[3] == "Title &amp; more\nText 3\nMore\nReferences\nNone"
+    assert found[9] == "Title &amp; more\nText 9\nMore\nReleased under the MIT License."
