@@ -276,13 +276,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     )
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
-    """Documents that have near copies: ``doc_id`` and the ``original`` that stands for all of them."""
-    groups = near_duplicate_groups(docs).where("doc_id != component_id")
-    copies = groups.select("doc_id", F.col("component_id").alias("original"))
-    return stage(copies.unionByName(copies.select(F.col("original").alias("doc_id"), "original")).distinct(), "copies")
-
-
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """Keep one document of each near-duplicate group, with all its columns."""
     dropped = near_duplicate_groups(docs, shingle_words, percent).where("not kept").select("doc_id").distinct()
