@@ -47,7 +47,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller has made in the same run."""
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has made in the same run."""
     fs, jpath = _at(spark, path)
     fs.delete(jpath, True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from . import layers
-from .storage import create_text, delete_own_folder, exists, folders, make_folder, read_text
+from .storage import create_text, delete_own, exists, folders, make_folder, read_text
 
 
 def _folder(path: str) -> str:
@@ -39,31 +39,38 @@ def _apply(spark: SparkSession, swap: str, path: str, schema: StructType, by: tu
         if plan["whole_files"]:
             copy = copy.withColumn("_file", F.col("_metadata.file_path")).repartition("_file").drop("_file")
         layers.overwrite_partitions(copy.select(*schema.fieldNames()), path, by)
-    make_folder(spark, f"{swap}/done")
 
 
 def swap_partitions(
-    content: DataFrame, path: str, schema: StructType, by: tuple[str, ...], emptied: list[tuple[str, ...]], whole_files: bool = False
+    content: DataFrame,
+    path: str,
+    schema: StructType,
+    by: tuple[str, ...],
+    emptied: list[tuple[str, ...]],
+    has_rows: bool = True,
+    whole_files: bool = False,
 ) -> None:
     """Overwrite the partitions that ``content`` has rows for, and empty some others.
 
     ``emptied`` holds values of the partition columns; fewer values than columns
     stand for all partitions that start with them, also those that ``content`` then fills.
-    With ``whole_files`` the content is already dealt to files of the right size.
+    ``has_rows`` says whether ``content`` has any rows.  With ``whole_files`` the content is already dealt to files of the right size.
     """
     spark = content.sparkSession
     swap = f"{_folder(path)}/{time.time_ns():020d}-{uuid.uuid4().hex}"
-    layers.overwrite_partitions(content if whole_files else content.hint("rebalance", *by), f"{swap}/content", by)
-    rows = not layers.read_layer(spark, f"{swap}/content", schema).isEmpty()
-    create_text(spark, f"{swap}/ready", json.dumps({"emptied": emptied, "rows": rows, "whole_files": whole_files}))
+    if has_rows:
+        layers.overwrite_partitions(content if whole_files else content.hint("rebalance", *by), f"{swap}/content", by)
+    create_text(spark, f"{swap}/ready", json.dumps({"emptied": emptied, "rows": has_rows, "whole_files": whole_files}))
     _apply(spark, swap, path, schema, by)
-    delete_own_folder(spark, f"{swap}/content")
+    delete_own(spark, f"{swap}/ready")  # first, so that no half-deleted copy looks complete
+    delete_own(spark, swap)
 
 
 def finish_swaps(spark: SparkSession, path: str, schema: StructType, by: tuple[str, ...]) -> None:
     """Bring swaps of stopped runs to their end; the copies of those runs stay until you remove them."""
     for swap in _unfinished(spark, path):
         _apply(spark, swap, path, schema, by)
+        make_folder(spark, f"{swap}/done")
 
 
 def finish_lake(spark: SparkSession, lake: layers.LakeLayout) -> None:
