@@ -1,12 +1,13 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Every document is first taken as often as its source's target holds the whole
-source.  For the rest of the target, documents are ranked by their random odds
-divided by their source's inclusion odds, and the first ones are taken until the
-target's words are reached.  The ranking needs no sort: counting words per slice
-of the ranking finds the slice where each source's cut lies, and only that slice is
-ordered.  The outcome is one small row per source, from which each document's
-copies follow without moving any text.
+A source's target is first planned over the sizes of its texts, from the longest to
+the shortest: whole copies that every text of a size class gets, and how many of the
+class get one more, which is their inclusion probability.  All documents of a source
+are then ranked by their random odds divided by these inclusion odds, and the planned
+number of them is taken.  What the words taken still lack or exceed is made up with
+texts that fit.  The ranking needs no sort: counts per slice of it find the slice where
+the cut lies, and only that slice is ordered.  The outcome is one small row per source,
+from which each document's copies follow without moving any text.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 SLICES = 65_536
-LARGE = 4  # a document of more than a quarter of what is to be sampled counts as large
-FILLERS_PER_SIZE = 3
 
 
 def _size(text: Column) -> Column:
@@ -35,16 +34,15 @@ def _chance(seed: int, doc_id: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11) + 0.5) / float(1 << 53)
 
 
-def _rank(chance: Column, share: Column, size: Column, rest: Column) -> Column:
-    """Random odds divided by inclusion odds, as a number r / (1 + r) between 0 and 1.
+def _size_class(size: Column) -> Column:
+    """Texts of one class differ in size by less than a factor of two; texts without words are class -1."""
+    return F.when(size > 0, F.floor(F.log2(size))).otherwise(-1).cast("int")
 
-    A document that is large against what the source has to give is decided by its
-    own odds alone: it ranks before or after all others, which then make up the
-    difference, so that it cannot block the ranking half-way.
-    """
-    rank = chance * (1 - share) / (chance * (1 - share) + (1 - chance) * share)
-    large = size * LARGE > rest
-    return F.when(large & (chance < share), rank * 1e-3).when(large, 1 - (1 - rank) * 1e-3).otherwise(1e-3 + rank * 0.998)
+
+def _rank(chance: Column, share: Column) -> Column:
+    """Random odds divided by inclusion odds, as a number r / (1 + r) between 0 and 1."""
+    share = F.greatest(share, F.lit(1e-9))
+    return chance * (1 - share) / (chance * (1 - share) + (1 - chance) * share)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -74,85 +72,129 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most_co
     )
 
 
-def source_cuts(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 0) -> DataFrame:
-    """Per source what decides on its documents.
+def _cuts(ranked: DataFrame, quotas: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group the ``cut``, the rank of its last document taken, if it takes ``quota`` of them in the order of ``rank``.
 
-    ``whole``: copies that every document gets; ``share``: inclusion probability of
-    one more; ``rest``: words to sample; ``cut``: highest rank that is taken; ``fillers``:
-    a few further documents that fit into the gap left below the target.  Documents
-    of equal rank (rows that repeat an id) are taken or left together.
+    Counts per slice of the ranking find the slice that holds the cut; only that slice is ordered.
     """
-    sizes = stage(
-        docs.select(F.col("doc_id"), F.col("source"), _size(F.col("text")).alias("size"), _chance(seed, F.col("doc_id")).alias("chance")),
-        "sizes",
+    sliced = ranked.withColumn("slice", F.floor(F.col("rank") * SLICES))
+    crossing = (
+        sliced.groupBy(*keys, "slice").count()
+        .withColumn("reached", F.sum("count").over(Window.partitionBy(*keys).orderBy("slice")))
+        .join(quotas, keys)
+        .where("reached - count < quota and reached >= quota")
+        .select(*keys, "slice", (F.col("quota") - F.col("reached") + F.col("count")).alias("last"))
     )
-    copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = stage(
-        source_targets(sizes, weights, most_copies)
-        .withColumn("whole", F.floor(copies))
-        .withColumn("share", copies - F.floor(copies))
-        .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")),
-        "targets",
+    return (
+        sliced.join(crossing, [*keys, "slice"])
+        .withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("rank"))).where("place = last")
+        .select(*keys, F.col("rank").alias("cut"))
     )
-    ranked = (
-        sizes.join(targets.where("share > 0").withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-        .select("source", "doc_id", "size", "rest", _rank(F.col("chance"), F.col("share"), F.col("size"), F.col("rest")).alias("rank"))
-        .withColumn("slice", F.floor(F.col("rank") * SLICES))
+
+
+def _planned_copies(sizes: DataFrame, targets: DataFrame, most_copies: int) -> DataFrame:
+    """Per source, ``classes``: how many copies its texts of each size class get together.
+
+    Classes are planned from the longest texts to the shortest.  What a class cannot
+    give exactly, since its texts are taken whole, is left to the next one, so short
+    texts make up for long ones.
+    """
+
+    def plan(so_far: Column, c: Column) -> Column:
+        want = F.col("ratio") * c["words"] + so_far["missing"]
+        copies = F.round(F.when(c["words"] > 0, want / c["words"]).otherwise(F.col("ratio")) * c["texts"])
+        copies = F.greatest(F.lit(0.0), F.least(copies, most_copies * c["texts"].cast("double")))
+        done = F.struct(c["class"].alias("class"), c["texts"].alias("texts"), copies.cast("long").alias("copies"))
+        return F.struct((want - copies * c["words"] / c["texts"]).alias("missing"), F.array_append(so_far["done"], done).alias("done"))
+
+    nothing = F.struct(F.lit(0.0).alias("missing"), F.array().cast("array<struct<class:int,texts:bigint,copies:bigint>>").alias("done"))
+    return (
+        sizes.groupBy("source", _size_class(F.col("size")).alias("class")).agg(F.count("*").alias("texts"), F.sum("size").alias("words"))
+        .groupBy("source").agg(F.sort_array(F.collect_list(F.struct("class", "texts", "words")), asc=False).alias("found"))
+        .join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+        .withColumn("ratio", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
+        .select("source", "number", "source_size", "target", F.aggregate("found", nothing, plan, lambda x: x["done"]).alias("classes"))
     )
-    in_order = Window.partitionBy("source").orderBy("slice")
-    crossing = stage(
-        ranked.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
-        .withColumn("reached", F.sum("words").over(in_order))
-        .where("reached - words <= rest and reached > rest")
-        .select(F.col("source").alias("name"), F.col("slice").alias("cut_slice"), (F.col("reached") - F.col("words")).alias("below")),
-        "crossing",
+
+
+def _corrections(ranked: DataFrame, most_copies: int) -> DataFrame:
+    """Texts to take more or fewer of, per source and size, so that a source's words meet its target.
+
+    The plan knows the mean size of a class, and the ranking draws from all classes
+    of a source at once, so the words taken differ a little from the target.  From the
+    longest texts that fit into the difference to the shortest, as many are added or
+    left out as fit.  Returns ``number``, ``size`` and the new ``quota``.
+    """
+    by_size = ranked.groupBy("number", "size").agg(
+        F.first("target").alias("target"), F.first("whole").alias("whole"),
+        F.count("*").alias("texts"), F.count_if("taken").alias("taken"),
     )
-    near_cut = ranked.join(crossing, F.col("source").eqNullSafe(F.col("name")))
-    cuts = stage(
-        near_cut.where("slice = cut_slice")
-        .withColumn("reached", F.col("below") + F.sum("size").over(Window.partitionBy("source").orderBy("rank")))
-        .groupBy("source", "rest", "below", "cut_slice").agg(
-            F.max(F.when(F.col("reached") <= F.col("rest"), F.col("rank"))).alias("rank_cut"),
-            F.max(F.when(F.col("reached") <= F.col("rest"), F.col("reached"))).alias("words"),
+    words = F.col("size") * (F.col("whole") * F.col("texts") + F.col("taken"))
+    gap = F.round(F.col("target") - F.sum(words).over(Window.partitionBy("number"))).cast("long")
+    free = F.when(F.col("gap") < 0, F.col("taken")).when(F.col("whole") < most_copies, F.col("texts") - F.col("taken")).otherwise(0)
+
+    def fit(so_far: Column, x: Column) -> Column:
+        change = F.least(F.floor(F.abs(so_far["gap"]) / x["size"]), x["free"]) * F.signum(so_far["gap"]).cast("long")
+        more = F.struct(x["size"].alias("size"), (x["taken"] + change).alias("quota"))
+        return F.struct(
+            (so_far["gap"] - change * x["size"]).alias("gap"),
+            F.when(change != 0, F.array_append(so_far["done"], more)).otherwise(so_far["done"]).alias("done"),
         )
-        .select(
-            F.col("source").alias("name"),
-            # below the slice, not in it, if its first document is already too long
-            F.coalesce("rank_cut", F.col("cut_slice") / SLICES - 0.5 / SLICES).alias("cut"),
-            (F.col("rest") - F.coalesce("words", "below")).alias("gap"),
-        ),
-        "cuts",
+
+    nothing = F.struct(F.col("gap").alias("gap"), F.array().cast("array<struct<size:bigint,quota:bigint>>").alias("done"))
+    return (
+        by_size.withColumn("gap", gap).withColumn("free", free).where("size > 0 and size <= abs(gap) and free > 0")
+        .groupBy("number", "gap").agg(F.sort_array(F.collect_list(F.struct("size", "free", "taken")), asc=False).alias("found"))
+        .select("number", F.inline(F.aggregate("found", nothing, fit, lambda x: x["done"])))
+    )
+
+
+def source_cuts(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 0) -> DataFrame:
+    """Per source what decides on its documents.
+
+    ``classes``: per size class the ``whole`` copies that every text gets and the ``share``
+    of texts, their inclusion probability, that get one more; ``cut``: highest rank that
+    gets one more; ``size_cuts``: for texts of a few sizes, the highest random number
+    that does, instead of the rank.  Documents of equal rank (rows that repeat an id)
+    are taken or left together.
+    """
+    sizes = stage(
+        docs.select(F.col("source"), _size(F.col("text")).alias("size"), _chance(seed, F.col("doc_id")).alias("chance")), "sizes"
     )
-    by_size = Window.partitionBy("source", F.floor(F.log2("size"))).orderBy("rank")
-    fitting = (
-        ranked.join(cuts, F.col("source").eqNullSafe(F.col("name")))
-        .where("rank > cut and size > 0 and size <= gap")
-        .withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= FILLERS_PER_SIZE)
-        .groupBy("source", "gap").agg(F.sort_array(F.collect_list(F.struct("size", "rank", "doc_id")), asc=False).alias("found"))
+    numbered = source_targets(sizes, weights, most_copies).withColumn("number", F.monotonically_increasing_id())
+    whole = F.floor(F.col("copies") / F.col("texts"))
+    planned = stage(_planned_copies(sizes, stage(numbered, "targets"), most_copies), "planned")
+    classes = planned.select(F.col("source").alias("name"), "number", "target", F.inline("classes")).select(
+        "name", "number", "target", "class", whole.alias("whole"), (F.col("copies") - whole * F.col("texts")).alias("extra"), "texts"
+    ).withColumn("share", F.col("extra") / F.col("texts"))
+    ranked = sizes.join(
+        classes, F.col("source").eqNullSafe(F.col("name")) & (_size_class(F.col("size")) == F.col("class"))
+    ).select("number", "size", "chance", "target", "whole", _rank(F.col("chance"), F.col("share")).alias("rank"))
+    quotas = classes.groupBy("number").agg(F.sum("extra").alias("quota"))
+    cuts = stage(_cuts(ranked.select("number", "rank"), quotas, ["number"]), "cuts")
+    with_cuts = ranked.join(cuts, "number", "left").withColumn("taken", F.coalesce(F.col("rank") <= F.col("cut"), F.lit(False)))
+    corrections = stage(_corrections(with_cuts, most_copies), "corrections")
+    by_chance = ranked.join(corrections, ["number", "size"]).select("number", "size", F.col("chance").alias("rank"))
+    size_cuts = (
+        corrections.join(_cuts(by_chance, corrections, ["number", "size"]), ["number", "size"], "left")
+        .groupBy("number").agg(F.map_from_entries(F.collect_list(F.struct("size", F.coalesce("cut", F.lit(-1.0))))).alias("size_cuts"))
     )
-    none = F.array().cast(f"array<{docs.schema['doc_id'].dataType.simpleString()}>")
-    filled = F.aggregate(
-        "found",
-        F.struct(F.col("gap").alias("left"), none.alias("ids")),
-        lambda so_far, x: F.when(
-            x["size"] <= so_far["left"],
-            F.struct((so_far["left"] - x["size"]).alias("left"), F.array_append(so_far["ids"], x["doc_id"]).alias("ids")),
-        ).otherwise(so_far),
-        lambda so_far: so_far["ids"],
+    shares = classes.groupBy("number").agg(
+        F.map_from_entries(F.collect_list(F.struct("class", F.struct("whole", "share")))).alias("shares")
     )
-    fillers = fitting.select(F.col("source").alias("filled"), filled.alias("fillers"))
-    decided = targets.join(cuts, F.col("source").eqNullSafe(F.col("name")), "left").join(
-        fillers, F.col("source").eqNullSafe(F.col("filled")), "left"
+    decided = planned.drop("classes").join(shares, "number").join(cuts, "number", "left").join(size_cuts, "number", "left")
+    return stage(
+        decided.select("source", "source_size", "target", F.col("shares").alias("classes"), F.coalesce("cut", F.lit(-1.0)).alias("cut"), "size_cuts"),
+        "source_cuts",
     )
-    columns = ["source", "source_size", "target", "whole", "share", "rest", F.coalesce("cut", F.lit(-1.0)).alias("cut"), "fillers"]
-    return stage(decided.select(*columns), "source_cuts")
 
 
 def _with_copies(docs: DataFrame, cuts: DataFrame, seed: int) -> tuple[DataFrame, Column]:
-    rank = _rank(_chance(seed, docs["doc_id"]), cuts["share"], _size(docs["text"]), cuts["rest"])
-    taken = (rank <= cuts["cut"]) | F.coalesce(F.array_contains(cuts["fillers"], docs["doc_id"]), F.lit(False))
-    extra = F.when(cuts["share"] > 0, taken).otherwise(False)
-    return docs.join(cuts, docs["source"].eqNullSafe(cuts["source"]), "left"), (cuts["whole"] + extra.cast("long"))
+    size, chance = _size(docs["text"]), _chance(seed, docs["doc_id"])
+    own = F.try_element_at(cuts["classes"], _size_class(size))
+    size_cut = F.try_element_at(cuts["size_cuts"], size)
+    one_more = F.coalesce(chance <= size_cut, _rank(chance, own["share"]) <= cuts["cut"])
+    return docs.join(cuts, docs["source"].eqNullSafe(cuts["source"]), "left"), own["whole"] + one_more.cast("long")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 0) -> DataFrame:

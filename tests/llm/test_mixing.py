@@ -57,6 +57,27 @@ def test_plan_meets_the_targets(spark):
     assert {k: v for k, v in copies.items() if v} == {k: v for k, v in mixed.items() if k in copies and copies[k]}
 
 
+def test_sources_with_one_long_text(spark):
+    """One text holds most words of each source, and may be longer than what its source has to give."""
+    rows = [(s * 1000 + k, "w " * (10 if k else 10_000), f"s{s:02}", "t", 1) for s in range(60) for k in range(301)]
+    taken, target = Counter(), {}
+    for r in mixing_plan(spark.createDataFrame(rows, SCHEMA)).collect():
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    assert {s: taken[s] for s in target if abs(taken[s] - target[s]) > max(10, 0.05 * target[s])} == {}
+
+
+def test_longer_texts_do_not_crowd_out_others(spark):
+    """Within a source, texts of every size are taken about as often as the source's target asks for."""
+    rng = random.Random(5)
+    rows = [(i, "w " * rng.choice([3, 40, 700]), "ab"[i % 2], "t", 1) for i in range(4000)]
+    copies = defaultdict(list)
+    for r in mixing_plan(spark.createDataFrame(rows, SCHEMA)).collect():
+        copies[r.source, r.size].append((r.taken / r.size, r.target / r.source_size))
+    for found in copies.values():
+        assert sum(c for c, _ in found) / len(found) == pytest.approx(found[0][1], abs=0.06)
+
+
 def test_columns_stay_and_empty_table(spark):
     docs = spark.createDataFrame(made_up_documents(30), SCHEMA)
     assert mix_sources(docs).columns == docs.columns
