@@ -1,10 +1,11 @@
 """Fingerprints of documents from their improbable byte windows.
 
-Every 64-byte window of a text is ranked by its entropy: in running text, windows
+Every 12-byte window of a text is ranked by its entropy: in running text, windows
 with many different bytes are rare.  The rarest window of each neighbourhood is a
 feature, and features go into a chain of Bloom filters, 160 to a filter.  Texts that
 share passages share features, and the overlap of their filters beyond what chance
-gives is their likeness.
+gives is their likeness.  Windows and neighbourhoods are short, so that half of a text
+of 40 characters still has features of its own.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from saleslake.llm import words
 
-WINDOW = 64
-REACH = 32  # windows to either side that a feature is compared with
+WINDOW = 12
+REACH = 4  # windows to either side that a feature is compared with
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 BITS_PER_FEATURE = 5

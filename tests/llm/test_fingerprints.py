@@ -35,6 +35,17 @@ def test_fingerprints_depend_on_the_text_alone():
     assert all(fp.likeness(x, x) == 1 for x in fp.fingerprints(pa.array(texts)))
 
 
+def test_short_texts_are_nearer_to_their_edits_than_to_other_texts():
+    rng = random.Random(4)
+    texts = [prose(rng, 40)[: rng.randrange(40, 129)] for _ in range(400)]
+    edited = [fp.edited_text(a, b) for a, b in zip(texts, texts[1:])]
+    prints = list(fp.fingerprints(pa.array(texts)))
+    to_edited = [fp.likeness(a, b) for a, b in zip(prints, fp.fingerprints(pa.array(edited)))]
+    to_next = [fp.likeness(a, b) for a, b in zip(prints, prints[1:])]
+    assert np.mean(to_edited) > 0.35 and np.mean(to_next) < 0.1
+    assert np.mean([a > b for a, b in zip(to_edited, to_next)]) > 0.95
+
+
 def test_results_follow_the_ids(spark):
     rng = random.Random(3)
     rows = [(i * 7 - 100, prose(rng, rng.randrange(0, 500)), "p", 0) for i in range(200)] + [(5000, None, "p", 0), (-500, "é", None, None)]
