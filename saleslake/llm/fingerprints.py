@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from saleslake.llm import words
 
 WINDOW = 12
-REACH = 4  # windows to either side that a feature is compared with
+REACH = 6  # windows to either side that a feature is compared with
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 BITS_PER_FEATURE = 5
@@ -86,6 +86,7 @@ def fingerprints(texts: pa.Array) -> Iterator[np.ndarray]:
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
     """Overlap of two fingerprints from 0 to 1: that of each filter of the shorter with its best match, on average.
 
+    Filters count by their set bits, as the last one of a text may hold few features.
     The overlap that filters so full have by chance counts as 0.  Two empty
     fingerprints are alike, an empty one and another are not.
     """
@@ -99,8 +100,8 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     for row, count in zip(one, full):
         shared = np.bitwise_count(row & other).sum(axis=1, dtype=float)
         chance = count * others / FILTER_BITS
-        total += np.clip((shared - chance) / np.maximum(np.minimum(count, others) - chance, 1e-9), 0, 1).max()
-    return total / len(one)
+        total += count * np.clip((shared - chance) / np.maximum(count - chance, 1e-9), 0, 1).max()
+    return min(total / full.sum(), 1.0)
 
 
 def with_next(docs: DataFrame, ranges: int | None = None) -> DataFrame:
