@@ -204,9 +204,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies
     text has no words.  The same documents and seed give the same mix.
     """
     joined, copies = _with_copies(docs, source_cuts(docs, weights, most_copies, seed), seed)
-    repeats = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
-    copy = max(docs.columns, key=len) + "_copy"  # longer than every column, so none has this name
-    return joined.select(*[docs[c] for c in docs.columns], repeats.alias(copy)).drop(copy)
+    copy = "_" * (max(map(len, docs.columns)) + 1)  # longer than every column, so none has this name
+    # Copies are a column before they are exploded: a generator would count the words anew for each use of the size.
+    counted = joined.select(*[docs[c] for c in docs.columns], copies.cast("int").alias(copy))
+    return counted.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(copy)))).drop(copy)
 
 
 def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 0) -> DataFrame:
