@@ -16,7 +16,7 @@ def brute_force(rows: list[tuple], query: tuple, most: int) -> list[tuple[float,
 
 
 def test_recall_scores_and_ties(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "BLOCK_ROWS", 1500)
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 500)
     monkeypatch.setattr(nearest, "QUERY_ROWS", 60)
     rng = np.random.default_rng(1)
     middles = rng.standard_normal((30, 24))
