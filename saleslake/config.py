@@ -8,11 +8,15 @@ warehouse directory.  Nothing defaults to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_CONF = "spark.saleslake.lakeRoot"
 BROADCAST_ROWS_CONF = "spark.saleslake.broadcastMaxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES_CONF = "spark.saleslake.broadcastMaxBytes"
+DEFAULT_BROADCAST_BYTES = 128 << 20
 LAYER_BUCKETS_CONF = "spark.saleslake.layerBuckets"
 DEFAULT_LAYER_BUCKETS = 4
 
@@ -70,7 +74,27 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def broadcast_max_bytes(spark: SparkSession) -> int:
+    """Largest size, measured as text, that a small join side may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a (small) DataFrame once into the shared checkpoint folder, cutting its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a table once under the shared checkpoint folder and read it back.
+
+    The reread table has a short lineage and a known size, and losing an executor
+    costs at most the tasks then running.  Each call takes a folder of its own
+    under the application's checkpoint folder; columnar files keep it small and
+    let later steps read only the columns they need.  With ``by`` the files are
+    partitioned by these columns, and a filter on them reads only its own files.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    (df.hint("rebalance", *by) if by else df).write.partitionBy(*by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

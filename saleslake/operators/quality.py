@@ -257,6 +257,17 @@ def check_columns(headers: DataFrame, expected: tuple[str, ...] = ORDER_COLUMNS)
     )
 
 
+def audit_cells(cells: DataFrame) -> DataFrame:
+    """The columns that the checks read, for audits that keep them between checks.
+
+    Raw text stays only for Region and Product, whose failing values are reported;
+    of the other raw cells it is enough to know whether they are missing.
+    """
+    reported = ("Region", "Product")
+    raw = [F.col(f"raw_{c}") if c in reported else F.when(~missing(c), "present").alias(f"raw_{c}") for c in ORDER_COLUMNS]
+    return cells.select(landing_key(cells).alias("landing_rank"), "OrderID", "OrderDate", "Quantity", "UnitPrice", *raw)
+
+
 # ---------------------------------------------------------------------------
 # Score, scorecard and report
 # ---------------------------------------------------------------------------

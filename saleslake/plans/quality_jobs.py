@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import materialize
+from ..config import materialize, stage
 from ..operators import cleaning, quality
 from ..schemas import ORDER_COLUMNS
 from ..sources import csv_text, feed
@@ -70,11 +69,7 @@ def quality_score_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eleven audit metrics with PASS or WARN, computed once and returned from the checkpoint folder."""
-    cells = _cells(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return materialize(quality.quality_scorecard(cells))
-    finally:
-        cells.unpersist()
+    return materialize(quality.quality_scorecard(stage(quality.audit_cells(_cells(spark, tables_dir)), "audit_cells")))
 
 
 def quality_by_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,14 +100,11 @@ def quality_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in ORDER_COLUMNS:
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(None).cast("string"))
-    # Nine checks and the score read the same typed rows; keep them (spilling
-    # to disk) rather than scanning and de-duplicating the feed per check.
-    cells = feed.typed_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = quality.quality_audit(cells, present, "order_rows", cleaning.run_timestamp())
-        lake = LakeLayout.for_run(spark, "quality")
-        report.coalesce(1).write.mode("overwrite").json(lake.quality)
-    finally:
-        cells.unpersist()
+    # Nine checks and the score read the same typed rows; write the columns they
+    # use once rather than scanning and de-duplicating the feed per check.
+    cells = stage(quality.audit_cells(feed.typed_rows(rows)), "audit_cells")
+    report = quality.quality_audit(cells, present, "order_rows", cleaning.run_timestamp())
+    lake = LakeLayout.for_run(spark, "quality")
+    report.coalesce(1).write.mode("overwrite").json(lake.quality)
     return spark.read.schema(report.schema).json(lake.quality)
 

@@ -6,6 +6,7 @@ import os
 
 from saleslake import config
 from saleslake.operators import quality
+from saleslake.operators.joins import sized_small_side
 from saleslake.sources import feed
 
 from .compare import assert_same_rows, spark_rows
@@ -30,3 +31,14 @@ def test_current_rows_without_broadcast_are_the_same(spark):
         spark.conf.unset(config.BROADCAST_ROWS_CONF)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_few_but_long_rows_are_not_broadcast(spark):
+    small = spark.createDataFrame([(1, "x" * 600), (2, "y" * 600)], "id int, path string")
+    hinted = lambda: "ResolvedHint" in sized_small_side(small)._jdf.queryExecution().analyzed().toString()
+    assert hinted()
+    spark.conf.set(config.BROADCAST_BYTES_CONF, "1000")
+    try:
+        assert not hinted()
+    finally:
+        spark.conf.unset(config.BROADCAST_BYTES_CONF)

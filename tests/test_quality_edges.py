@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
+from saleslake.config import materialize, stage
 from saleslake.operators import quality
 from saleslake.schemas import ORDER_COLUMNS, ORDER_ROWS_SCHEMA
 from saleslake.sources import feed
 
+from .conftest import data_dir
+
 T0 = dt.datetime(2025, 2, 1, 8, 0)
 F1 = "raw/sales/year=2025/month=01/pos_export_t.csv"
 
@@ -69,3 +73,13 @@ def test_first_row_of_a_repeated_id_decides_even_when_invalid(spark):
     assert (score["total_records"], score["valid_records"], score["score"]) == (3, 1, 33.33)
     dup = quality.check_duplicates(feed.typed_rows(rows)).collect()[0]
     assert dup["count"] == 2 and dup["sample_ids"] == [7]
+
+
+def test_reduced_cells_give_the_same_audit(spark):
+    rows = spark.read.parquet(os.path.join(data_dir("odd"), "order_rows.parquet"))
+    cells = materialize(feed.typed_rows(rows))
+    reduced = stage(quality.audit_cells(cells), "audit_cells")
+    assert "source_file" not in reduced.columns
+    audit = lambda c: quality.quality_audit(c, list(ORDER_COLUMNS), "order_rows", T0).collect()
+    assert audit(reduced) == audit(cells)
+    assert quality.quality_scorecard(reduced).collect() == quality.quality_scorecard(cells).collect()
