@@ -115,11 +115,9 @@ def write_silver_of_both_feeds(spark: SparkSession, lines: DataFrame, lake: Lake
     in landing order, the main feed's if both landed alike.
     """
     copies = join_small(read_copies(spark, lake).select(*COPY_SCHEMA.fieldNames()), feed.latest_deliveries(lines), ["source_file"])
-    partner = cleaning.silver_shape(cleaning.bronze_rows(copies, cleaning.run_timestamp()))
-    main = cleaning.silver_shape(layers.read_bronze(spark, lake))
-    both = main.withColumn("feed", F.lit(1)).unionByName(partner.withColumn("feed", F.lit(2)))
-    silver = cleaning.dedup_keep_first(both, ["OrderID"], [*cleaning.SILVER_ORDER, "feed"])
-    layers.write_partitioned(layers.silver_storage(silver), lake.silver, layers.SILVER_PARTITIONS)
+    partner = cleaning.bronze_rows(copies, cleaning.run_timestamp())
+    both = layers.read_bronze(spark, lake).withColumn("feed", F.lit(1)).unionByName(partner.withColumn("feed", F.lit(2)))
+    medallion.write_silver_rows(spark, lake, both, (*cleaning.SILVER_ORDER, "feed"))
     return layers.read_silver(spark, lake)
 
 
