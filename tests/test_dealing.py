@@ -1,4 +1,4 @@
-"""Rows are moved once for removing repeats and writing a layer."""
+"""Rows are moved once for removing repeats and writing a layer, and deliveries are merged in few steps."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from saleslake.operators import cleaning, dealing
-from saleslake.plans import medallion
+from saleslake.plans import medallion, merge
 from saleslake.schemas import ORDER_ROWS_SCHEMA
 from saleslake.sources import feed, layers
 from saleslake.sources.layers import LakeLayout
@@ -40,3 +40,12 @@ def test_layers_are_built_with_one_shuffle_each(spark, lake_dir, monkeypatch, ro
         bronze = layers.read_bronze(spark, lake)
         for dealt in (dealing.first_per_order(bronze), dealing.distinct_lines(bronze.withColumnRenamed("ingestion_source", "source_file"), 60)):
             assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_deliveries_of_different_files_are_merged_together(spark, lake_dir, monkeypatch):
+    deliveries, merged = [("a", 1), ("b", 1), ("c", 2), ("a", 3), ("d", 4), ("d", 5)], []
+    lake, rows, merge_bronze = LakeLayout(lake_dir), landed(spark, deliveries), merge.merge_bronze
+    monkeypatch.setattr(merge, "merge_bronze", lambda s, to, batch, *more: merged.append(batch.count()) or merge_bronze(s, to, batch, *more))
+    silver = merge.silver_upsert(spark, rows, lake)
+    assert merged == [180, 120, 60]
+    assert kept(silver) == kept(medallion.lazy_silver(rows))
