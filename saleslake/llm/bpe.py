@@ -25,8 +25,8 @@ from saleslake.llm.words import byte_slices, distinct, take_runs
 
 # How byte-level vocabularies cut a text into words before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KNOWN_WORDS = 250_000  # distinct words kept from one part of a partition to the next
-PART_BYTES = 6 << 20  # bytes of text whose new words are merged together
+KNOWN_WORDS = 100_000  # distinct words kept from one part of a partition to the next
+PART_BYTES = 2 << 20  # bytes of text whose new words are merged together
 
 
 def _byte_letters() -> list[str]:
