@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from saleslake.operators import cleaning, dealing
 from saleslake.plans import medallion, merge
@@ -47,5 +48,21 @@ def test_deliveries_of_different_files_are_merged_together(spark, lake_dir, monk
     lake, rows, merge_bronze = LakeLayout(lake_dir), landed(spark, deliveries), merge.merge_bronze
     monkeypatch.setattr(merge, "merge_bronze", lambda s, to, batch, *more: merged.append(batch.count()) or merge_bronze(s, to, batch, *more))
     silver = merge.silver_upsert(spark, rows, lake)
-    assert merged == [180, 120, 60]
+    assert merged == [240, 120]
     assert kept(silver) == kept(medallion.lazy_silver(rows))
+
+
+def test_a_task_holds_few_rows(spark):
+    dealt = dealing.deal(landed(spark, [("a", 1)]), "source_file", ["source_file", "line_no"], 40_000_000)
+    assert 40_000_000 / dealt.rdd.getNumPartitions() <= 500_000
+
+
+def test_partitions_are_written_without_sorting_rows_again(spark, lake_dir, monkeypatch):
+    """More months than files that a task keeps open lose no row, and the setting is as before."""
+    setting, during, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, *args: during.append(int(spark.conf.get(setting))) or save(self, *args))
+    rows = spark.range(500).selectExpr("id", "cast(id % 100 as string) as month").repartition(2)
+    layers.write_partitioned(rows, lake_dir, ("month",), dealt=True)
+    assert during == [layers.OPEN_FILES] and spark.conf.get(setting) == before
+    assert sorted(r["id"] for r in spark.read.parquet(lake_dir).collect()) == list(range(500))
