@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from saleslake.operators import cleaning, metrics
 
@@ -40,3 +41,21 @@ def test_stores_without_number_and_ties(spark):
     assert stores == {(None, "North"): (10.0, 2, 2), (None, "South"): (2.0, 1, 1), (3, "North"): (2.0, 1, 1)}
     top = metrics.top_products(each, 2).collect()
     assert [(r.Rank, r.Product, r.TotalRevenue) for r in top] == [(1, "a", 7.0), (2, "b", 7.0)]
+
+
+def test_whole_cents_equal_decimals(spark):
+    cents = [1, 7, 29, 57, 99, 100, 115, 1999, 99999, 99_999_999, 100_000_000, 100_000_001, 4_503_599_627_370_497]
+    orders = [("North", f"{c}", q, c / 100) for c in cents for q in (1, 3, 1000, 2_147_483_647)]
+    rows = spark.createDataFrame([(1, *o) for o in orders], "StoreID int, Region string, Product string, Quantity int, UnitPrice double")
+    found = cleaning.add_revenue(rows).collect()
+    assert [r.Revenue for r in found] == [float(Decimal(repr(p)) * q) for *_, q, p in orders]
+    summary = {r.Product: r for r in metrics.product_summary(metrics.sales_totals(cleaning.add_revenue(rows).filter("Quantity < 4"))).collect()}
+    assert {k: r.TotalRevenue for k, r in summary.items()} == {f"{c}": float(Decimal(4 * c) / 100) for c in cents}
+    assert {k: r.AvgUnitPrice for k, r in summary.items()} == {f"{c}": c / 100 for c in cents}
+
+
+def test_summing_cents_needs_no_decimal_work(spark):
+    """A decimal sum of each row takes several times as long as a sum of cents."""
+    plan = metrics.sales_totals(cleaning.add_revenue(spark.createDataFrame([(1, "North", "a", 1, 5.0)], "StoreID int, Region string, Product string, Quantity int, UnitPrice double")))
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert "sum(cast(rint" in text.lower()
